@@ -526,3 +526,119 @@ def feature_importance(spark, root):
 def attribution_dependence(spark, root):
     rows = training_set_full(spark, root)
     return EX.attribution_dependence(shapley_values(spark, root), rows, "pm2_5")
+
+
+# --- incremental and streaming --------------------------------------------------
+
+import datetime as _dt  # noqa: E402
+
+from airspark.plans import incremental as INC  # noqa: E402
+from airspark.sources.tables import stream_table  # noqa: E402
+from airspark.streaming import jobs as STR  # noqa: E402
+
+DEFAULT_CUTOFF = _dt.datetime(2027, 1, 1, 12, tzinfo=_dt.timezone.utc)
+
+
+def incremental_daily_refresh(spark, root, cutoff: _dt.datetime = DEFAULT_CUTOFF, state_dir: str | None = None):
+    """Build the daily table from payloads before ``cutoff``, then refresh it from the rest."""
+    state_dir = state_dir or sess.run_dir(spark, "incremental_daily")
+    pol, wea = _t(spark, root, "pollution_payloads"), _t(spark, root, "weather_payloads")
+    cut = F.lit(cutoff).cast("timestamp")
+    INC.refresh(pol.filter(F.col("fetched_at") < cut), wea.filter(F.col("fetched_at") < cut), state_dir)
+    INC.refresh(pol.filter(F.col("fetched_at") >= cut), wea.filter(F.col("fetched_at") >= cut), state_dir)
+    return INC.read_daily(spark, state_dir)
+
+
+def _stream_dirs(spark, job):
+    base = sess.run_dir(spark, job)
+    return base, f"{base}/_checkpoint"
+
+
+def snapshot_stream_ingest(spark, root, drop_repeats: bool = False):
+    sess.prepare(spark)
+    base, ckpt = _stream_dirs(spark, "snapshot_ingest")
+    STR.run(STR.snapshot_ingest(stream_table(spark, root, "snapshot_log"), f"{base}/readings", ckpt, drop_repeats))
+    return spark.read.parquet(f"{base}/readings")
+
+
+def stream_daily_index(spark, root):
+    sess.prepare(spark)
+    base, ckpt = _stream_dirs(spark, "stream_daily_index")
+    STR.run(STR.daily_index(stream_table(spark, root, "snapshot_log"), base, ckpt))
+    return spark.read.parquet(f"{base}/daily").select(
+        KEY, "date", "aqi_index", "provider_index", "n_hours", *POLLUTANTS)
+
+
+def stream_feature_refresh(spark, root):
+    sess.prepare(spark)
+    base, ckpt = _stream_dirs(spark, "stream_feature_refresh")
+    STR.run(STR.feature_refresh(stream_table(spark, root, "daily_archive"), base, ckpt))
+    from airspark.columns import FEATURE_TABLE
+    return spark.read.parquet(f"{base}/features").select(KEY, *FEATURE_TABLE)
+
+
+def stream_live_index(spark, root):
+    sess.prepare(spark)
+    base, ckpt = _stream_dirs(spark, "stream_live_index")
+    STR.run(STR.live_index(stream_table(spark, root, "live_feed"), base, ckpt))
+    return spark.read.parquet(f"{base}/latest").select(KEY, "fetched_at", "aqi", "status")
+
+
+def stream_request_scoring(spark, root):
+    sess.prepare(spark)
+    model = last_year_models(spark, root).get("72h")
+    base, ckpt = _stream_dirs(spark, "stream_request_scoring")
+    STR.run(STR.request_scoring(stream_table(spark, root, "score_requests"), base, ckpt,
+                                lambda valid: SC.score_requests(valid, model)))
+    return spark.read.parquet(f"{base}/scored").select(
+        "request_id", KEY, "received_at", "predicted_aqi", "category", "method")
+
+
+# --- jobs that write their result -------------------------------------------------
+
+def _write_and_read(spark, df: DataFrame, job: str, name: str, partition_by: str | None = None) -> DataFrame:
+    path = f"{sess.run_dir(spark, job)}/{name}"
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def holdout_split(spark, root):
+    return TR.holdout_split(training_set_compact(spark, root)).select(KEY, "date", "split")
+
+
+def enhanced_features_job(spark, root):
+    """The 28-column feature table, written (overwrite) and read back."""
+    return _write_and_read(spark, enhanced_features(spark, root), "enhanced_features", "features")
+
+
+def provider_forecast_next3_job(spark, root):
+    """The provider's three-day forecast, written with the quarantined payloads."""
+    base = sess.run_dir(spark, "provider_forecast")
+    pol = _t(spark, root, "pollution_payloads")
+    wea = _t(spark, root, "weather_payloads")
+    payloads.rejects(payloads.parse_pollution(pol, ["forecast"])).write.mode("overwrite").parquet(
+        f"{base}/rejects/pollution")
+    payloads.rejects(payloads.parse_weather(wea, ["forecast"])).write.mode("overwrite").parquet(
+        f"{base}/rejects/weather")
+    df = provider_forecast_next3(spark, root)
+    df.write.mode("overwrite").parquet(f"{base}/forecast")
+    return spark.read.parquet(f"{base}/forecast").select(*df.columns)
+
+
+def validate_requests_job(spark, root):
+    """All requests with their verdict; the rejected ones are also written as a rejects table."""
+    checked = validate_requests(spark, root)
+    base = sess.run_dir(spark, "validate_requests")
+    requests.rejected_requests(checked).write.mode("overwrite").parquet(f"{base}/rejects")
+    return checked
+
+
+def direct_forecast_next3_job(spark, root):
+    return _write_and_read(spark, direct_forecast_next3(spark, root), "direct_forecast", "forecast")
+
+
+def feature_importance_job(spark, root):
+    return _write_and_read(spark, feature_importance(spark, root), "feature_importance", "importance")
