@@ -401,8 +401,14 @@ from airspark.sources.tables import table_path  # noqa: E402
 HORIZONS = ["24h", "48h", "72h"]
 
 
+_SETTINGS = {"compact": lambda: repr(TR.COMPACT_GBT), "last_year": lambda: repr(TR.LAST_YEAR_GBT),
+             "same_day": lambda: "forest-100-all-depth10-seed42"}
+
+
 def _family(spark, root, family):
-    return store.family_dir(spark, table_path(root, "daily_archive"), family)
+    """Model folder for this input and these settings; other settings never share it."""
+    settings = _SETTINGS[family]()
+    return store.family_dir(spark, table_path(root, "daily_archive"), f"{family}-{store.digest(settings)}")
 
 
 def horizon_models_compact(spark, root):

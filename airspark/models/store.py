@@ -29,9 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def digest(text: str) -> str:
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
 def model_root(spark: SparkSession, input_path: str) -> str:
-    digest = hashlib.sha1(f"{input_path}|{_mtime(spark, input_path)}".encode()).hexdigest()[:16]
-    return f"{sess.shared_dir(spark)}/airspark/models/{digest}"
+    return f"{sess.shared_dir(spark)}/airspark/models/{digest(f'{input_path}|{_mtime(spark, input_path)}')}"
 
 
 def family_dir(spark: SparkSession, input_path: str, family: str) -> str:

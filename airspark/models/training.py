@@ -7,6 +7,7 @@ row placement (and with it tree sampling) is the same on every rerun.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Sequence
 
@@ -122,14 +123,20 @@ def train_horizon_models(training: DataFrame, features: Sequence[str], settings:
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
     n_train = train.count()
-    rows, models = [], {}
-    for target in targets:
+
+    def fit_one(target: str):
         label = HORIZON_LABELS.get(target, target)
         model = fit_gbt(train, features, target, settings)
         _save(model, f"{model_dir}/{label}" if model_dir else None)
-        models[label] = model
         m = regression_metrics(model.transform(test), target).first()
-        rows.append((label, n_train, m["n"], m["mae"], m["rmse"], m["r2"]))
+        return label, model, (label, n_train, m["n"], m["mae"], m["rmse"], m["r2"])
+
+    # each boosting fit is a long chain of small jobs; fitting the horizons from
+    # separate threads lets the scheduler interleave them
+    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+        results = list(pool.map(fit_one, list(targets)))
+    rows = [r for _, _, r in results]
+    models = {label: model for label, model, _ in results}
     data.unpersist()
     schema = "horizon string, n_train long, n_test long, mae double, rmse double, r2 double"
     return spark.createDataFrame(rows, schema), models
