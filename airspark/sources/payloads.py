@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airspark.columns import POLLUTANTS, WEATHER
-from airspark.functions.parsing import decimal_or_null, integer_or_null
-
-_TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 
+# Typed body schemas.  Spark's JSON reader keeps partial results, so a value of
+# the wrong type (a string where a number belongs, a fractional dt) becomes
+# NULL on its own without nulling its neighbours, and numbers are parsed
+# straight to doubles.  Unknown component names are simply not read.
 POLLUTION_BODY = T.StructType([
     T.StructField("coord", T.StructType([
         T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])),
     T.StructField("list", T.ArrayType(T.StructType([
-        T.StructField("dt", T.StringType()),
-        T.StructField("main", _TEXT_MAP),
-        T.StructField("components", _TEXT_MAP),
+        T.StructField("dt", T.LongType()),
+        T.StructField("main", T.StructType([T.StructField("aqi", T.IntegerType())])),
+        T.StructField("components", T.StructType([T.StructField(p, T.DoubleType()) for p in POLLUTANTS])),
     ]))),
 ])
 
@@ -41,7 +42,7 @@ WEATHER_ARRAYS = {
 WEATHER_BODY = T.StructType([
     T.StructField("daily", T.StructType(
         [T.StructField("time", T.ArrayType(T.StringType()))]
-        + [T.StructField(a, T.ArrayType(T.StringType())) for a in WEATHER_ARRAYS.values()])),
+        + [T.StructField(a, T.ArrayType(T.DoubleType())) for a in WEATHER_ARRAYS.values()])),
 ])
 
 PAYLOAD_COLUMNS = ["batch_id", "station_id", "kind", "fetched_at"]
@@ -55,14 +56,21 @@ def _is_object(body: Column) -> Column:
     return F.ltrim(body).startswith("{")
 
 
+def _reason(body, checks) -> Column:
+    """Why a payload is rejected; the JSON validity probe runs only on rejected rows."""
+    expr = F.when(body.isNull(), F.lit("null body")).when(
+        ~_is_object(body) | F.get_json_object(body, "$").isNull(), F.lit("malformed json"))
+    for cond, text in checks:
+        expr = expr.when(cond, F.lit(text))
+    return expr
+
+
 def parse_pollution(payloads: DataFrame, kinds: Iterable[str] | None = None) -> DataFrame:
     """Payload rows with the parsed body and a rejection reason (NULL when valid)."""
     df = _kinds(payloads, kinds).withColumn("parsed", F.from_json("body", POLLUTION_BODY))
-    reason = (F.when(F.col("body").isNull(), F.lit("null body"))
-              .when(~_is_object(F.col("body")) | F.col("parsed").isNull(), F.lit("malformed json"))
-              .when(F.col("parsed.list").isNull(), F.lit("list is not an array")))
-    # from_json yields an all-NULL struct for a truncated object; an object body
-    # always has a "list" array when valid, so the check above covers it.
+    valid = F.col("parsed.list").isNotNull()
+    reason = F.when(~valid | F.col("body").isNull(), _reason(F.col("body"), [
+        (F.lit(True), "list is not an array")]))
     return df.withColumn("reject_reason", reason)
 
 
@@ -84,13 +92,12 @@ def pollution_records(parsed: DataFrame, keep_undated: bool = False) -> DataFram
     """
     df = (parsed.filter(F.col("reject_reason").isNull())
           .select(*PAYLOAD_COLUMNS, F.posexplode("parsed.list").alias("position", "rec")))
-    dt = integer_or_null(F.col("rec.dt"))
     df = df.select(
         *PAYLOAD_COLUMNS,
         F.col("position").cast("int").alias("position"),
-        F.when(dt.isNotNull(), F.timestamp_seconds(dt)).alias("ts"),
-        integer_or_null(F.col("rec.main").getItem("aqi"), "int").alias("provider_index"),
-        *[decimal_or_null(F.col("rec.components").getItem(p)).alias(p) for p in POLLUTANTS],
+        F.timestamp_seconds(F.col("rec.dt")).alias("ts"),
+        F.col("rec.main.aqi").alias("provider_index"),
+        *[F.col(f"rec.components.{p}").alias(p) for p in POLLUTANTS],
     )
     return df if keep_undated else df.filter(F.col("ts").isNotNull())
 
@@ -110,24 +117,23 @@ def snapshot_from_current(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parsed = parse_pollution(payloads, ["current"])
     first = F.get(F.col("parsed.list"), 0)
-    dt = integer_or_null(first.getField("dt"))
     rows = (parsed.filter(F.col("reject_reason").isNull() & (F.size("parsed.list") > 0))
             .select(
                 "batch_id", "station_id",
                 F.col("fetched_at").alias("polled_at"),
-                F.when(dt.isNotNull(), F.timestamp_seconds(dt)).alias("observed_at"),
-                integer_or_null(first.getField("main").getItem("aqi"), "int").alias("aqi_index"),
-                *[decimal_or_null(first.getField("components").getItem(p)).alias(p) for p in POLLUTANTS])
+                F.timestamp_seconds(first.getField("dt")).alias("observed_at"),
+                first.getField("main").getField("aqi").alias("aqi_index"),
+                *[first.getField("components").getField(p).alias(p) for p in POLLUTANTS])
             .dropDuplicates(["batch_id"]))
     return rows, rejects(parsed)
 
 
 def parse_weather(payloads: DataFrame, kinds: Iterable[str] | None = None) -> DataFrame:
     df = _kinds(payloads, kinds).withColumn("parsed", F.from_json("body", WEATHER_BODY))
-    reason = (F.when(F.col("body").isNull(), F.lit("null body"))
-              .when(~_is_object(F.col("body")) | F.col("parsed").isNull(), F.lit("malformed json"))
-              .when(F.col("parsed.daily").isNull(), F.lit("no daily object"))
-              .when(F.col("parsed.daily.time").isNull(), F.lit("daily.time is not an array")))
+    valid = F.col("parsed.daily.time").isNotNull()
+    reason = F.when(~valid | F.col("body").isNull(), _reason(F.col("body"), [
+        (F.col("parsed.daily").isNull(), "no daily object"),
+        (F.lit(True), "daily.time is not an array")]))
     return df.withColumn("reject_reason", reason)
 
 
@@ -145,7 +151,7 @@ def flatten_weather(payloads: DataFrame, kinds: Iterable[str] | None = None) ->
         *PAYLOAD_COLUMNS,
         F.col("position").cast("int").alias("position"),
         F.try_to_date(F.col("day_text"), "yyyy-MM-dd").alias("date"),
-        *[decimal_or_null(F.get(F.col("daily").getField(arr), F.col("position"))).alias(col)
+        *[F.get(F.col("daily").getField(arr), F.col("position")).alias(col)
           for col, arr in WEATHER_ARRAYS.items()],
     )
     return rows, rejects(parsed)
