@@ -56,6 +56,12 @@ def pollution_rejects(spark, root):
     return rej
 
 
+def weather_rejects(spark, root):
+    """Quarantined weather payloads (both kinds) with the reason."""
+    _, rej = payloads.flatten_weather(_t(spark, root, "weather_payloads"))
+    return rej
+
+
 def dedup_readings(spark, root):
     hourly, _ = DI.hourly_readings(_t(spark, root, "pollution_payloads"))
     return hourly.drop("date")
@@ -332,6 +338,11 @@ def validate_requests(spark, root):
     return requests.validate_requests(_t(spark, root, "score_requests"))
 
 
+def request_rejects(spark, root):
+    """Rejected scoring requests with the names of their failing measures."""
+    return requests.rejected_requests(validate_requests(spark, root))
+
+
 def request_features(spark, root):
     return FE.request_features(requests.valid_requests(validate_requests(spark, root)))
 
