@@ -12,10 +12,12 @@ from importlib import resources
 
 _DAILY = ["daily_series"]
 _FORECAST = ["harmonised_forecasts"]
+_HOURLY = ["pollution_records"]
+_MERGED = ["pollution_records", ",", "weather_records", "merged_history"]
 # query name -> the files that make its text, in order
 PARTS: dict[str, list[str]] = {
     "load_daily": _DAILY + ["load_daily"],
-    "overall_index": _DAILY + ["overall_index"],
+    "overall_index": _DAILY + ["index_sub", "overall_index"],
     "health_category": _DAILY + ["health_category"],
     "category_day_counts": _DAILY + ["category_day_counts"],
     "lag_features": _DAILY + ["lag_features"],
@@ -45,6 +47,13 @@ PARTS: dict[str, list[str]] = {
     "forecast_peak": _FORECAST + ["forecast_peak"],
     "forecast_verification": _DAILY + [",", "harmonised_forecasts", "forecast_verification",
                                        "forecast_verification_result"],
+    "flatten_pollution": _HOURLY + ["flatten_pollution"],
+    "dedup_readings": _HOURLY + ["dedup_readings"],
+    "daily_hour_coverage": _HOURLY + ["daily_hour_coverage"],
+    "flatten_weather": ["weather_records", "flatten_weather"],
+    "merge_weather": _MERGED + ["merge_weather"],
+    "daily_means": _MERGED + ["payload_daily", "daily_means"],
+    "daily_index_from_payloads": _MERGED + ["payload_daily", "index_sub", "daily_index_from_payloads"],
     "metrics_long": _DAILY + [",", "harmonised_forecasts", "forecast_verification", "metrics_long"],
 }
 

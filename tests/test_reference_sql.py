@@ -38,6 +38,13 @@ CASES = {
     "forecast_peak": (jobs.forecast_peak, ["station_id"]),
     "forecast_verification": (jobs.forecast_verification, ["source", "lead_days"]),
     "metrics_long": (jobs.metrics_long, ["source", "lead_days", "metric"]),
+    "flatten_pollution": (jobs.flatten_pollution, ["batch_id", "position"]),
+    "dedup_readings": (jobs.dedup_readings, ["station_id", "ts"]),
+    "daily_hour_coverage": (jobs.daily_hour_coverage, ["station_id", "date"]),
+    "flatten_weather": (jobs.flatten_weather, ["batch_id", "position"]),
+    "merge_weather": (jobs.merge_weather, ["station_id", "ts"]),
+    "daily_means": (jobs.daily_means, ["station_id", "date"]),
+    "daily_index_from_payloads": (jobs.daily_index_from_payloads, ["station_id", "date"]),
 }
 
 
