@@ -54,6 +54,15 @@ PARTS: dict[str, list[str]] = {
     "merge_weather": _MERGED + ["merge_weather"],
     "daily_means": _MERGED + ["payload_daily", "daily_means"],
     "daily_index_from_payloads": _MERGED + ["payload_daily", "index_sub", "daily_index_from_payloads"],
+    "backfill_windows": ["backfill_windows"],
+    "snapshot_from_current": _HOURLY + ["snapshot_from_current"],
+    "live_index_latest": ["live_index_latest"],
+    "validate_requests": ["request_checks", "validate_requests"],
+    "heuristic_index": ["request_checks", "heuristic_index"],
+    "request_features": ["request_checks", "request_features"],
+    "rescale_prediction": ["rescale_prediction"],
+    "tail_features": _DAILY + ["tail_features"],
+    "correlation_matrix": _DAILY + ["correlation_matrix"],
     "metrics_long": _DAILY + [",", "harmonised_forecasts", "forecast_verification", "metrics_long"],
 }
 

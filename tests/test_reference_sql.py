@@ -39,6 +39,15 @@ CASES = {
     "forecast_verification": (jobs.forecast_verification, ["source", "lead_days"]),
     "metrics_long": (jobs.metrics_long, ["source", "lead_days", "metric"]),
     "flatten_pollution": (jobs.flatten_pollution, ["batch_id", "position"]),
+    "backfill_windows": (jobs.backfill_windows, ["station_id", "window_no"]),
+    "snapshot_from_current": (jobs.snapshot_from_current, ["batch_id"]),
+    "live_index_latest": (jobs.live_index_latest, ["station_id"]),
+    "validate_requests": (jobs.validate_requests, ["request_id"]),
+    "heuristic_index": (jobs.heuristic_index, ["request_id"]),
+    "request_features": (jobs.request_features, ["request_id"]),
+    "rescale_prediction": (jobs.rescale_prediction, ["station_id", "observed_at", "polled_at", "aqi_index"]),
+    "tail_features": (jobs.tail_features, ["station_id"]),
+    "correlation_matrix": (jobs.correlation_matrix, ["station_id", "col_a", "col_b"]),
     "dedup_readings": (jobs.dedup_readings, ["station_id", "ts"]),
     "daily_hour_coverage": (jobs.daily_hour_coverage, ["station_id", "date"]),
     "flatten_weather": (jobs.flatten_weather, ["batch_id", "position"]),
