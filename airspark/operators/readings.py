@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from airspark.columns import KEY, POLLUTANTS, WEATHER
 
 ARRIVAL = ["fetched_at", "batch_id", "position"]
+# Order deciding the winning poll of one observed hour: poll time, then the values.
+READING_ORDER = ["polled_at"] + POLLUTANTS + ["aqi_index"]
 
 
 def dedup_readings(records: DataFrame) -> DataFrame:
@@ -61,11 +63,13 @@ def daily_hour_coverage(hourly: DataFrame) -> DataFrame:
 def snapshot_hourly_readings(log: DataFrame) -> DataFrame:
     """One reading per (station_id, observed_at), the latest poll winning.
 
-    ``n_polls`` counts distinct poll times.  Partial aggregation collapses
-    stale repeats before the shuffle.
+    The winner is the greatest (polled_at, values...) struct, so differing
+    rows polled at the same instant resolve the same way in batch and in
+    streams.  ``n_polls`` counts distinct poll times.  Partial aggregation
+    collapses stale repeats before the shuffle.
     """
-    keep = ["polled_at"] + POLLUTANTS + ["aqi_index"]
-    win = F.max_by(F.struct(*keep), "polled_at")
+    keep = READING_ORDER
+    win = F.max(F.struct(*keep))
     return (log.groupBy(KEY, "observed_at")
             .agg(win.alias("r"), F.count_distinct("polled_at").alias("n_polls"))
             .select(KEY, "observed_at", *[F.col(f"r.{c}").alias(c) for c in keep], "n_polls"))

@@ -25,8 +25,12 @@ def clean_archive(archive: DataFrame) -> DataFrame:
 
 
 def latest_export(rows: DataFrame) -> DataFrame:
-    """One row per (station_id, date): the row of the latest export wins whole."""
-    win = F.max_by(F.struct(*VALUES), "exported_at")
+    """One row per (station_id, date): the row of the latest export wins whole.
+
+    Differing rows of one export resolve by the greatest values struct, so
+    the choice is the same on every run and in the streaming refresh.
+    """
+    win = F.max(F.struct("exported_at", *VALUES))
     return (rows.groupBy(KEY, "date").agg(win.alias("r"))
             .select(KEY, "date", *[F.col(f"r.{c}").alias(c) for c in VALUES]))
 

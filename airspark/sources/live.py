@@ -28,7 +28,11 @@ def parse_live(feed: DataFrame) -> DataFrame:
 
 
 def live_index_latest(feed: DataFrame) -> DataFrame:
-    """The latest poll per station; a failed latest read stays failed."""
-    latest = F.max_by(F.struct("fetched_at", "aqi", "status"), "fetched_at")
+    """The latest poll per station; a failed latest read stays failed.
+
+    Differing polls at the same instant resolve by the greatest
+    (fetched_at, status, aqi), the same rule the streaming job applies.
+    """
+    latest = F.max(F.struct("fetched_at", "status", "aqi"))
     return (parse_live(feed).groupBy("station_id").agg(latest.alias("r"))
             .select("station_id", "r.fetched_at", "r.aqi", "r.status"))

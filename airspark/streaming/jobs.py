@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airspark.columns import KEY, POLLUTANTS
+from airspark.columns import KEY, POLLUTANTS, VALUES
 from airspark.functions.aqi import overall_index
-from airspark.operators.readings import snapshot_hourly_readings
+from airspark.operators.readings import READING_ORDER, snapshot_hourly_readings
 from airspark.plans.features import enhanced_features
 from airspark.sources.archive import clean_archive
 from airspark.sources.live import parse_live
@@ -75,7 +75,7 @@ def daily_index(stream: DataFrame, table_dir: str, checkpoint: str, trigger: dic
         spark = batch.sparkSession
         polls = batch.withColumn("date", F.to_date("observed_at"))
         reduced = snapshot_hourly_readings(polls.drop("date")).withColumn("date", F.to_date("observed_at"))
-        upsert(reduced.drop("n_polls"), hourly_path, [KEY, "observed_at"], "date", order=["polled_at"])
+        upsert(reduced.drop("n_polls"), hourly_path, [KEY, "observed_at"], "date", order=READING_ORDER)
         touched = reduced.select(KEY, "date").distinct()
         dates = [r[0] for r in touched.select("date").distinct().collect()]
         hourly = spark.read.parquet(hourly_path).filter(F.col("date").isin(dates)).join(touched, [KEY, "date"],
@@ -103,7 +103,7 @@ def feature_refresh(stream: DataFrame, table_dir: str, checkpoint: str, prefill:
     def merge(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         rows = clean_archive(batch).withColumn("bucket", station_bucket(F.col(KEY)))
-        upsert(rows, raw_path, [KEY, "date"], "bucket", order=["exported_at"])
+        upsert(rows, raw_path, [KEY, "date"], "bucket", order=["exported_at"] + VALUES)
         buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
         stored = spark.read.parquet(raw_path).filter(F.col("bucket").isin(buckets)).drop("bucket", "exported_at")
         feats = enhanced_features(stored.repartition(KEY), prefill).withColumn("bucket", station_bucket(F.col(KEY)))
@@ -118,10 +118,10 @@ def live_index(stream: DataFrame, table_dir: str, checkpoint: str, trigger: dict
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         parsed = parse_live(batch)
-        latest = (parsed.groupBy(KEY).agg(F.max_by(F.struct("fetched_at", "aqi", "status"), "fetched_at").alias("r"))
+        latest = (parsed.groupBy(KEY).agg(F.max(F.struct("fetched_at", "status", "aqi")).alias("r"))
                   .select(KEY, "r.fetched_at", "r.aqi", "r.status")
                   .withColumn("bucket", station_bucket(F.col(KEY))))
-        upsert(latest, path, [KEY], "bucket", order=["fetched_at"])
+        upsert(latest, path, [KEY], "bucket", order=["fetched_at", "status", "aqi"])
 
     return _start(stream.writeStream.foreachBatch(_batch_writer(merge)), checkpoint, trigger)
 
