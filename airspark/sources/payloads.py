@@ -90,8 +90,11 @@ def pollution_records(parsed: DataFrame, keep_undated: bool = False) -> DataFram
     one batch are not collapsed here; callers that need distinct rows collapse
     on (batch_id, position), and last-arrival dedup is indifferent to them.
     """
-    df = (parsed.filter(F.col("reject_reason").isNull())
-          .select(*PAYLOAD_COLUMNS, F.posexplode("parsed.list").alias("position", "rec")))
+    # An invalid body parses to a NULL list.  The outer explode keeps the parse in a
+    # single projection: a plain explode (or a filter on the reject reason) makes the
+    # optimizer add a size(list) > 0 filter below it, and every body is parsed twice.
+    df = (parsed.select(*PAYLOAD_COLUMNS, F.posexplode_outer("parsed.list").alias("position", "rec"))
+          .filter(F.col("position").isNotNull()))
     df = df.select(
         *PAYLOAD_COLUMNS,
         F.col("position").cast("int").alias("position"),
@@ -144,9 +147,9 @@ def flatten_weather(payloads: DataFrame, kinds: Iterable[str] | None = None) ->
     measure only (``arrays_zip`` would null the whole row).
     """
     parsed = parse_weather(payloads, kinds)
-    df = (parsed.filter(F.col("reject_reason").isNull())
-          .select(*PAYLOAD_COLUMNS, "parsed.daily",
-                  F.posexplode("parsed.daily.time").alias("position", "day_text")))
+    df = (parsed.select(*PAYLOAD_COLUMNS, "parsed.daily",
+                        F.posexplode_outer("parsed.daily.time").alias("position", "day_text"))
+          .filter(F.col("position").isNotNull()))
     rows = df.select(
         *PAYLOAD_COLUMNS,
         F.col("position").cast("int").alias("position"),
