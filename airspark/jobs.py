@@ -536,6 +536,13 @@ def shapley_values(spark, root):
     return EX.shapley_values(rows, FULL_FEATURES, EX.pipeline_scorer(model))
 
 
+def local_surrogates(spark, root):
+    """Top quartile-bin rules and their local weights for every row of the last-year feature set."""
+    from airspark.models.surrogates import local_surrogates as _local
+    model = last_year_models(spark, root).get("24h")
+    return _local(training_set_full(spark, root), FULL_FEATURES, EX.pipeline_scorer(model))
+
+
 def feature_importance(spark, root):
     return EX.feature_importance(shapley_values(spark, root))
 
