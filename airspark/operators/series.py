@@ -114,14 +114,17 @@ def interpolate(df: DataFrame, cols: Iterable[str] = VALUES, key: str = KEY) ->
     down = by_date_desc(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = {}
     for c in cols:
-        known = F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v")))
-        prev = F.last(known, ignorenulls=True).over(up)
-        nxt = F.last(known, ignorenulls=True).over(down)
-        p0, v0, p1, v1 = prev.getField("p"), prev.getField("v"), nxt.getField("p"), nxt.getField("v")
+        # scalar running windows (position and value of the known neighbours) stay in
+        # primitive columns, which is much cheaper than carrying structs through the window
+        known_pos = F.when(F.col(c).isNotNull(), F.col(pos))
+        p0 = F.last(known_pos, ignorenulls=True).over(up)
+        v0 = F.last(F.col(c), ignorenulls=True).over(up)
+        p1 = F.last(known_pos, ignorenulls=True).over(down)
+        v1 = F.last(F.col(c), ignorenulls=True).over(down)
         interp = v0 + (v1 - v0) * (F.col(pos) - p0) / (p1 - p0)
         out[c] = (F.when(F.col(c).isNotNull(), F.col(c))
-                  .when(prev.isNotNull() & nxt.isNotNull(), interp)
-                  .when(prev.isNotNull(), v0))
+                  .when(p0.isNotNull() & p1.isNotNull(), interp)
+                  .when(p0.isNotNull(), v0))
     return df.withColumns(out).drop(pos)
 
 
