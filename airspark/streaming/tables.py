@@ -2,14 +2,15 @@
 
 Plain Parquet has no MERGE, so an upsert reads only the partitions the
 update touches (their values are few: dates or station buckets), resolves
-each key, cuts the lineage with a reliable checkpoint in the shared folder
-and overwrites just those partitions (dynamic partition overwrite).  A
+each key, cuts the lineage by staging the merged rows beside the table and
+overwrites just those partitions (dynamic partition overwrite).  A
 replayed update gives the same table, which makes micro-batch replays and
 job restarts safe.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{MARKER}")))
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created in the same call."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def _mark(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(f"{path}/{MARKER}")
@@ -54,8 +62,11 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition_col: st
     sess.shared_dir(spark)
     keys = list(keys)
     cols = updates.columns
+    # computed once: the touched partition values and the merge both read it
+    updates = updates.persist()
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
+        updates.unpersist()
         return
     if replace_partitions:
         merged = updates
@@ -68,11 +79,16 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition_col: st
         rest = [c for c in cols if c not in keys]
         merged = (both.groupBy(*keys).agg(F.max_by(F.struct(*rest), rank).alias("__r"))
                   .select(*keys, *[F.col(f"__r.{c}").alias(c) for c in rest]))
-    # rebalance: one writer per partition value where small, split where skewed (AQE)
-    merged = merged.select(*cols).hint("rebalance", partition_col).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Materialise the merged partitions before replacing them: they are computed from the
+    # files being overwritten.  A staging Parquet folder beside the table cuts the lineage.
+    staging = f"{path}/_staging/{uuid.uuid4().hex}"
+    merged.select(*cols).write.parquet(staging)
+    (spark.read.parquet(staging).hint("rebalance", partition_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+    _remove(spark, staging)
     _mark(spark, path)
+    updates.unpersist()
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
