@@ -457,7 +457,7 @@ def same_day_forest(spark, root):
     cached = store.cached_metrics(spark, directory)
     if cached is not None:
         return cached
-    data = TR.stable_layout(TR.holdout_split(enhanced_features(spark, root)), 1).persist()
+    data = TR.stable_layout(TR.holdout_split(enhanced_features(spark, root))).persist()
     train, test = data.filter("split = 'train'"), data.filter("split = 'test'")
     model = TR.fit_forest(train, SAME_DAY_FEATURES, "aqi_index")
     model.write().overwrite().save(f"{directory}/forest")

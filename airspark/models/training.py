@@ -38,8 +38,19 @@ def holdout_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, chr
     return df.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
 
 
-def stable_layout(df: DataFrame, partitions: int = 8, keys: Sequence[str] = (KEY, "date")) -> DataFrame:
-    """Deterministic placement and order of rows, for repeatable seeded training."""
+ROWS_PER_PARTITION = 200_000
+
+
+def stable_layout(df: DataFrame, partitions: int | None = None, keys: Sequence[str] = (KEY, "date"),
+                  rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Deterministic placement and order of rows, for repeatable seeded training.
+
+    The partition count follows the data (about ``rows_per_partition`` rows
+    each) unless given, so the same data always gets the same layout and a
+    large training set is still spread over the cluster.
+    """
+    if partitions is None:
+        partitions = max(1, -(-df.count() // rows_per_partition))
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
@@ -119,7 +130,7 @@ def train_horizon_models(training: DataFrame, features: Sequence[str], settings:
     fitted models by horizon label).  Models are saved under ``model_dir``.
     """
     spark = training.sparkSession
-    data = stable_layout(holdout_split(training, test_fraction, seed), 1).persist()
+    data = stable_layout(holdout_split(training, test_fraction, seed)).persist()
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
     n_train = train.count()
