@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airspark import session as sess
 from airspark.columns import HORIZON_LABELS, KEY, TARGETS
 
 
@@ -68,7 +69,7 @@ class GBTSettings:
         return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                             maxIter=self.trees, stepSize=self.learning_rate, maxDepth=self.depth,
                             subsamplingRate=self.row_sampling, featureSubsetStrategy=self.feature_sampling,
-                            seed=self.seed, maxBins=64, cacheNodeIds=False, checkpointInterval=-1)
+                            seed=self.seed, maxBins=64, cacheNodeIds=False, checkpointInterval=10)
 
 
 # Compact horizon models: 500 trees, rate 0.05, depth 6, 0.8 row and feature sampling.
@@ -130,6 +131,7 @@ def train_horizon_models(training: DataFrame, features: Sequence[str], settings:
     fitted models by horizon label).  Models are saved under ``model_dir``.
     """
     spark = training.sparkSession
+    sess.shared_dir(spark)  # boosting checkpoints its running predictions every 10 trees
     data = stable_layout(holdout_split(training, test_fraction, seed)).persist()
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")

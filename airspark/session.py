@@ -32,8 +32,10 @@ def shared_dir(spark: SparkSession) -> str:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="airspark-")
-        spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
+        # RDD checkpoints (long boosting runs) need the context to know the folder too
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
