@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airspark.columns import KEY
@@ -22,8 +22,10 @@ def merge_forecasts(harmonised: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -
     """Latest issue of each source per station, one row per date, the provider first."""
     cutoff = F.lit(as_of).cast("timestamp")
     df = harmonised.filter(F.col("issued_at") <= cutoff)
-    latest = F.max("issued_at").over(Window.partitionBy(KEY, "source"))
-    df = df.withColumn("__latest", latest).filter(F.col("issued_at") == F.col("__latest"))
+    # latest issue per (station, source) by a partial aggregate and a join back: unlike a
+    # window, the join's skewed partitions can be split at run time if one station dominates
+    latest = df.groupBy(KEY, "source").agg(F.max("issued_at").alias("issued_at"))
+    df = df.join(latest, [KEY, "source", "issued_at"], "left_semi")
     prio = F.coalesce(*[F.when(F.col("source") == s, F.lit(p)) for s, p in SOURCE_PRIORITY.items()],
                       F.lit(len(SOURCE_PRIORITY)))
     best = F.min_by(F.struct("predicted_aqi", "source", "issued_at"), F.struct(prio, F.col("source")))
