@@ -7,11 +7,14 @@ tables to the operators and plans of the package.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airspark import session as sess
-from airspark.columns import INDEX_POLLUTANTS, KEY, MEASURES, POLLUTANTS, VALUES
+from airspark.columns import (COMPACT_FEATURES, FEATURE_TABLE, FULL_FEATURES, INDEX_POLLUTANTS, KEY, MEASURES,
+                              POLLUTANTS, SAME_DAY_FEATURES)
 from airspark.functions.aqi import health_category, overall_index, rescale, sub_index
 from airspark.functions.calendar import calendar_features, calendar_parts
 from airspark.functions.derived import derived_measures
@@ -27,7 +30,17 @@ from airspark.plans import forecasts as FC
 from airspark.sources import archive, live, payloads, requests
 from airspark.sources.forecasts import harmonise_forecast as _harmonise
 from airspark.sources.stations import backfill_windows as _backfill_windows
-from airspark.sources.tables import read_table
+from airspark.models import explain as EX
+from airspark.models import scoring as SC
+from airspark.models import store
+from airspark.models import training as TR
+from airspark.models.surrogates import local_surrogates as _local_surrogates
+from airspark.plans import feature_store as FS
+from airspark.plans import incremental as INC
+from airspark.plans.feature_runs import train_from_feature_store
+from airspark.plans.jobs import build_feature_table
+from airspark.sources.tables import read_table, stream_table, table_path
+from airspark.streaming import jobs as STR
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -353,8 +366,6 @@ def heuristic_index(spark, root):
 
 # --- feature store ------------------------------------------------------------
 
-from airspark.plans import feature_store as FS  # noqa: E402
-
 
 def _export_split(spark, root):
     """The archive split by export: the earliest export run, and all later ones."""
@@ -387,7 +398,6 @@ def feature_view(spark, root):
 
 def feature_table_build(spark, root, out_dir: str | None = None):
     """Load the archive, write summary and correlation reports and the feature table."""
-    from airspark.plans.jobs import build_feature_table
     out_dir = out_dir or sess.run_dir(spark, "feature_table")
     paths = build_feature_table(_t(spark, root, "daily_archive"), out_dir)
     return spark.read.parquet(paths["features"])
@@ -402,12 +412,6 @@ def daily_index_job(spark, root, out_dir: str | None = None):
 
 # --- models -------------------------------------------------------------------
 
-from airspark.columns import COMPACT_FEATURES, FULL_FEATURES, SAME_DAY_FEATURES  # noqa: E402
-from airspark.models import explain as EX  # noqa: E402
-from airspark.models import scoring as SC  # noqa: E402
-from airspark.models import store  # noqa: E402
-from airspark.models import training as TR  # noqa: E402
-from airspark.sources.tables import table_path  # noqa: E402
 
 HORIZONS = ["24h", "48h", "72h"]
 
@@ -499,7 +503,6 @@ def model_evaluation(spark, root):
 
 def feature_store_training(spark, root, model_name: str = "aqi_same_day"):
     """Upsert features into a group, train a default boosted model on its view, record the run."""
-    from airspark.plans.feature_runs import train_from_feature_store
     return train_from_feature_store(spark, enhanced_features(spark, root),
                                     f"{sess.shared_dir(spark)}/airspark/registry", model_name)
 
@@ -538,9 +541,8 @@ def shapley_values(spark, root):
 
 def local_surrogates(spark, root):
     """Top quartile-bin rules and their local weights for every row of the last-year feature set."""
-    from airspark.models.surrogates import local_surrogates as _local
     model = last_year_models(spark, root).get("24h")
-    return _local(training_set_full(spark, root), FULL_FEATURES, EX.pipeline_scorer(model))
+    return _local_surrogates(training_set_full(spark, root), FULL_FEATURES, EX.pipeline_scorer(model))
 
 
 def feature_importance(spark, root):
@@ -554,11 +556,6 @@ def attribution_dependence(spark, root):
 
 # --- incremental and streaming --------------------------------------------------
 
-import datetime as _dt  # noqa: E402
-
-from airspark.plans import incremental as INC  # noqa: E402
-from airspark.sources.tables import stream_table  # noqa: E402
-from airspark.streaming import jobs as STR  # noqa: E402
 
 DEFAULT_CUTOFF = _dt.datetime(2027, 1, 1, 12, tzinfo=_dt.timezone.utc)
 
@@ -597,7 +594,6 @@ def stream_feature_refresh(spark, root):
     sess.prepare(spark)
     base, ckpt = _stream_dirs(spark, "stream_feature_refresh")
     STR.run(STR.feature_refresh(stream_table(spark, root, "daily_archive"), base, ckpt))
-    from airspark.columns import FEATURE_TABLE
     return spark.read.parquet(f"{base}/features").select(KEY, *FEATURE_TABLE)
 
 

@@ -13,8 +13,7 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airspark.columns import (CALENDAR, COMPACT_FEATURES, FEATURE_TABLE, FULL_FEATURES, INDEX_LAGS,
-                              INDEX_MEANS, INTERACTIONS, KEY, MEASURES, RATIOS, SMOOTHED_LAGS, TARGETS,
+from airspark.columns import (CALENDAR, COMPACT_FEATURES, FEATURE_TABLE, FULL_FEATURES, KEY, MEASURES, TARGETS,
                               VALUES)
 from airspark.functions.aqi import health_category
 from airspark.functions.calendar import calendar_features, calendar_parts
@@ -189,8 +188,3 @@ def heuristic_index(valid: DataFrame) -> DataFrame:
     h = (F.col("pm2_5") + F.col("pm10") + F.col("no2") + F.col("so2")) / F.lit(4.0)
     return valid.select("request_id", F.bround(h, 1).alias("heuristic_aqi"))
 
-
-__all__ = ["lag_features", "rolling_means", "smoothed_lags", "rolling_stats", "lead_targets", "trend_table",
-           "enhanced_features", "training_set_compact", "training_set_full", "features_for_model",
-           "expand_horizons", "request_features", "heuristic_index", "INDEX_LAGS", "INDEX_MEANS",
-           "SMOOTHED_LAGS", "INTERACTIONS", "RATIOS"]
