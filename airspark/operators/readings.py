@@ -49,13 +49,18 @@ def daily_means(hourly: DataFrame, count_name: str = "n_rows") -> DataFrame:
 
 
 def daily_hour_coverage(hourly: DataFrame) -> DataFrame:
-    """Hours kept per station-day, hours with all 8 pollutants, and the day's first and last hour."""
+    """Hours kept per station-day, hours with all 8 pollutants, and the day's first and last hour.
+
+    The input holds one record per (station_id, ts) after dedup, so plain
+    counts are distinct-hour counts; this avoids the two-stage plan of a
+    distinct aggregate.
+    """
     complete = F.lit(True)
     for p in POLLUTANTS:
         complete = complete & F.col(p).isNotNull()
     return hourly.groupBy(KEY, "date").agg(
-        F.count_distinct("ts").alias("n_hours"),
-        F.count_distinct(F.when(complete, F.col("ts"))).alias("n_complete"),
+        F.count("ts").alias("n_hours"),
+        F.count(F.when(complete, F.col("ts"))).alias("n_complete"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"))
 
