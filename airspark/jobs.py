@@ -503,8 +503,8 @@ def model_evaluation(spark, root):
 
 def feature_store_training(spark, root, model_name: str = "aqi_same_day"):
     """Upsert features into a group, train a default boosted model on its view, record the run."""
-    return train_from_feature_store(spark, enhanced_features(spark, root),
-                                    f"{sess.shared_dir(spark)}/airspark/registry", model_name)
+    registry = f"{store.model_root(spark, table_path(root, 'daily_archive'))}/registry"
+    return train_from_feature_store(spark, enhanced_features(spark, root), registry, model_name)
 
 
 def direct_forecast_next3(spark, root):

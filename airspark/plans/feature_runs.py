@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,7 @@ from pyspark.sql import types as T
 from airspark.columns import FEATURE_TABLE, KEY
 from airspark.functions.calendar import calendar_parts
 from airspark.models import store
-from airspark.models.training import DEFAULT_GBT, fit_gbt, regression_metrics
+from airspark.models.training import DEFAULT_GBT, fit_gbt, holdout_split, regression_metrics
 from airspark.plans import feature_store as FS
 
 RUNS_SCHEMA = "model_name string, version int, n_features int, mae double"
@@ -35,7 +37,11 @@ def train_from_feature_store(spark: SparkSession, features: DataFrame, registry:
     table = table.select(KEY, "date", "aqi_index", *[F.col(c).cast("double") for c in names])
     stored = FS.upsert_group(spark, table, f"{registry}/feature_groups", group, group_version, schema=schema)
     view = stored.select(KEY, "date", F.col("aqi_index").alias("label"), *names)
-    train, test = view.randomSplit([0.8, 0.2])
+    # a fresh seed per run, but a hash split: a recomputed partition after a lost
+    # executor assigns every row to the same side again
+    seed = random.SystemRandom().randrange(1, 2 ** 31)
+    split = holdout_split(view, 0.2, seed)
+    train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     model = fit_gbt(train.filter(F.col("label").isNotNull()), names, "label", DEFAULT_GBT)
     mae = regression_metrics(model.transform(test.filter(F.col("label").isNotNull())), "label").first()["mae"]
 
