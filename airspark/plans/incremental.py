@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airspark.columns import KEY, POLLUTANTS, WEATHER
 from airspark.plans.daily_index import daily_from_hourly
 from airspark.sources.payloads import (flatten_weather, parse_pollution, pollution_records)
-from airspark.streaming.tables import table_exists, upsert
+from airspark.streaming.tables import mark_table, table_exists, upsert
 
 
 def _unprocessed(payloads: DataFrame, processed_path: str) -> DataFrame:
@@ -71,6 +71,7 @@ def refresh(pollution: DataFrame, weather: DataFrame, state_dir: str) -> dict[st
     n_new = done.count()
     if n_new:
         done.write.mode("append").parquet(processed_path)
+        mark_table(spark, processed_path)
     pol.unpersist()
     wea.unpersist()
     return {"payloads": n_new, "dates": len(dates)}

@@ -42,7 +42,8 @@ def _remove(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def _mark(spark: SparkSession, path: str) -> None:
+def mark_table(spark: SparkSession, path: str) -> None:
+    """Record that the table at ``path`` has been written at least once."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(f"{path}/{MARKER}")
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -87,7 +88,7 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition_col: st
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     _remove(spark, staging)
-    _mark(spark, path)
+    mark_table(spark, path)
     updates.unpersist()
 
 
