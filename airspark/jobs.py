@@ -523,8 +523,12 @@ def latest_backcheck(spark, root):
 
 
 def request_scoring(spark, root):
+    """Score valid requests with the 72h last-year model; the rejected ones are written apart."""
     model = last_year_models(spark, root).get("72h")
-    return SC.score_requests(requests.valid_requests(validate_requests(spark, root)), model)
+    checked = validate_requests(spark, root)
+    requests.rejected_requests(checked).write.mode("overwrite").parquet(
+        f"{sess.run_dir(spark, 'request_scoring')}/rejects")
+    return SC.score_requests(requests.valid_requests(checked), model)
 
 
 def request_scoring_fallback(spark, root):

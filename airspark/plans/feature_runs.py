@@ -37,6 +37,7 @@ def train_from_feature_store(spark: SparkSession, features: DataFrame, registry:
     table = table.select(KEY, "date", "aqi_index", *[F.col(c).cast("double") for c in names])
     stored = FS.upsert_group(spark, table, f"{registry}/feature_groups", group, group_version, schema=schema)
     view = stored.select(KEY, "date", F.col("aqi_index").alias("label"), *names)
+    view.createOrReplaceTempView(f"{group}_v{group_version}_view")
     # a fresh seed per run, but a hash split: a recomputed partition after a lost
     # executor assigns every row to the same side again
     seed = random.SystemRandom().randrange(1, 2 ** 31)
