@@ -448,11 +448,12 @@ def horizon_models_last_year(spark, root):
     return store.save_metrics(metrics, directory)
 
 
-def last_year_models(spark, root) -> dict:
+def last_year_models(spark, root, labels=tuple(HORIZONS)) -> dict:
+    """The stored last-year horizon models (trained first if absent); only ``labels`` are loaded."""
     directory = _family(spark, root, "last_year")
     if store.cached_metrics(spark, directory) is None:
         horizon_models_last_year(spark, root)
-    return store.load_family(spark, directory, HORIZONS)
+    return store.load_family(spark, directory, labels)
 
 
 def same_day_forest(spark, root):
@@ -514,7 +515,7 @@ def direct_forecast_next3(spark, root):
 
 
 def carry_forward_forecast(spark, root):
-    model = last_year_models(spark, root).get("72h")
+    model = last_year_models(spark, root, ["72h"]).get("72h")
     return SC.carry_forward(expand_horizons(spark, root), model)
 
 
@@ -524,7 +525,7 @@ def latest_backcheck(spark, root):
 
 def request_scoring(spark, root):
     """Score valid requests with the 72h last-year model; the rejected ones are written apart."""
-    model = last_year_models(spark, root).get("72h")
+    model = last_year_models(spark, root, ["72h"]).get("72h")
     checked = validate_requests(spark, root)
     requests.rejected_requests(checked).write.mode("overwrite").parquet(
         f"{sess.run_dir(spark, 'request_scoring')}/rejects")
@@ -538,14 +539,22 @@ def request_scoring_fallback(spark, root):
 
 
 def shapley_values(spark, root):
-    model = last_year_models(spark, root).get("24h")
-    rows = training_set_full(spark, root)
-    return EX.shapley_values(rows, FULL_FEATURES, EX.pipeline_scorer(model))
+    """Attributions of the 24h last-year model on its training rows.
+
+    They are written once beside the model (they depend only on it and the
+    input), so importance and dependence reports read them back.
+    """
+    path = f"{_family(spark, root, 'last_year')}/_shapley_24h"
+    if not store.exists(spark, f"{path}/_SUCCESS"):
+        model = last_year_models(spark, root, ["24h"]).get("24h")
+        rows = training_set_full(spark, root)
+        EX.shapley_values(rows, FULL_FEATURES, EX.pipeline_scorer(model)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_surrogates(spark, root):
     """Top quartile-bin rules and their local weights for every row of the last-year feature set."""
-    model = last_year_models(spark, root).get("24h")
+    model = last_year_models(spark, root, ["24h"]).get("24h")
     return _local_surrogates(training_set_full(spark, root), FULL_FEATURES, EX.pipeline_scorer(model))
 
 
@@ -610,7 +619,7 @@ def stream_live_index(spark, root):
 
 def stream_request_scoring(spark, root):
     sess.prepare(spark)
-    model = last_year_models(spark, root).get("72h")
+    model = last_year_models(spark, root, ["72h"]).get("72h")
     base, ckpt = _stream_dirs(spark, "stream_request_scoring")
     STR.run(STR.request_scoring(stream_table(spark, root, "score_requests"), base, ckpt,
                                 lambda valid: SC.score_requests(valid, model)))
