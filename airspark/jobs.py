@@ -533,8 +533,11 @@ def request_scoring(spark, root):
 
 
 def request_scoring_fallback(spark, root):
-    models = last_year_models(spark, root)
-    first = next((m for m in models.values() if m is not None), None)
+    first = None
+    for label in HORIZONS:  # the first model that loads
+        first = last_year_models(spark, root, [label]).get(label)
+        if first is not None:
+            break
     return SC.score_or_formula(requests.valid_requests(validate_requests(spark, root)), first)
 
 
