@@ -479,7 +479,7 @@ def same_day_model(spark, root):
     directory = _family(spark, root, "same_day")
     if store.cached_metrics(spark, directory) is None:
         same_day_forest(spark, root)
-    return TR.load_model(f"{directory}/forest")
+    return store.load_cached(spark, f"{directory}/forest")
 
 
 def model_evaluation(spark, root):

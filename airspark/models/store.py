@@ -41,8 +41,23 @@ def family_dir(spark: SparkSession, input_path: str, family: str) -> str:
     return f"{model_root(spark, input_path)}/{family}"
 
 
+# Loaded pipelines per (Spark application, path): reading a many-tree model back takes
+# tens of seconds, and the jobs of one session share the same stored models.
+_LOADED: dict[tuple[str, str], object] = {}
+
+
+def load_cached(spark: SparkSession, path: str):
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _LOADED:
+        model = load_model(path)
+        if model is None:
+            return None
+        _LOADED[key] = model
+    return _LOADED[key]
+
+
 def load_family(spark: SparkSession, directory: str, labels) -> dict:
-    return {label: load_model(f"{directory}/{label}") for label in labels}
+    return {label: load_cached(spark, f"{directory}/{label}") for label in labels}
 
 
 def cached_metrics(spark: SparkSession, directory: str) -> DataFrame | None:
