@@ -57,6 +57,7 @@ PARTS: dict[str, list[str]] = {
     "backfill_windows": ["backfill_windows"],
     "snapshot_from_current": _HOURLY + ["snapshot_from_current"],
     "live_index_latest": ["live_index_latest"],
+    "snapshot_hourly_readings": ["snapshot_hourly_readings"],
     "validate_requests": ["request_checks", "validate_requests"],
     "heuristic_index": ["request_checks", "heuristic_index"],
     "request_features": ["request_checks", "request_features"],

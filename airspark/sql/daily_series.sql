@@ -1,4 +1,5 @@
--- The daily series: valid dates only, NaN as NULL, latest export per station and date.
+-- The daily series: valid dates only, NaN as NULL, latest export per station and date
+-- (differing rows of one export: the greatest values win).
 WITH parsed AS (
     SELECT station_id,
            CASE WHEN regexp_matches(trim(date), '^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]00:00:00(\+00:00|Z)?)?$')
@@ -24,5 +25,10 @@ daily AS (
            temperature, humidity, pressure, wind_speed
     FROM parsed
     WHERE date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY exported_at DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY station_id, date
+        ORDER BY exported_at DESC, aqi_index DESC NULLS LAST, co DESC NULLS LAST, "no" DESC NULLS LAST,
+                 no2 DESC NULLS LAST, o3 DESC NULLS LAST, so2 DESC NULLS LAST, pm2_5 DESC NULLS LAST,
+                 pm10 DESC NULLS LAST, nh3 DESC NULLS LAST, temperature DESC NULLS LAST, humidity DESC NULLS LAST,
+                 pressure DESC NULLS LAST, wind_speed DESC NULLS LAST) = 1
 )

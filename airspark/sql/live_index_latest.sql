@@ -10,8 +10,10 @@ WITH parsed AS (
            aqi_text
     FROM parsed
 )
-SELECT station_id, fetched_at,
-       CASE WHEN coalesce(ok, false) THEN CAST(aqi_text AS DOUBLE) END AS aqi,
-       CASE WHEN coalesce(ok, false) THEN 'ok' ELSE 'error' END AS status
-FROM judged
-QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY fetched_at DESC) = 1
+SELECT * FROM (
+    SELECT station_id, fetched_at,
+           CASE WHEN coalesce(ok, false) THEN CAST(aqi_text AS DOUBLE) END AS aqi,
+           CASE WHEN coalesce(ok, false) THEN 'ok' ELSE 'error' END AS status
+    FROM judged
+)
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY fetched_at DESC, status DESC, aqi DESC NULLS LAST) = 1

@@ -42,6 +42,7 @@ CASES = {
     "backfill_windows": (jobs.backfill_windows, ["station_id", "window_no"]),
     "snapshot_from_current": (jobs.snapshot_from_current, ["batch_id"]),
     "live_index_latest": (jobs.live_index_latest, ["station_id"]),
+    "snapshot_hourly_readings": (jobs.snapshot_hourly_readings, ["station_id", "observed_at"]),
     "validate_requests": (jobs.validate_requests, ["request_id"]),
     "heuristic_index": (jobs.heuristic_index, ["request_id"]),
     "request_features": (jobs.request_features, ["request_id"]),
