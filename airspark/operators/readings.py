@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airspark.columns import KEY, POLLUTANTS, WEATHER
@@ -38,6 +38,19 @@ def merge_weather(hourly: DataFrame, weather_days: DataFrame) -> DataFrame:
     return h.join(w, [KEY, "date", "ts"], "full")
 
 
+def exact_mean(c) -> Column:
+    """Mean of a double column that does not depend on the order rows are summed in.
+
+    Values are summed as DECIMAL(38, 18), which is exact for measured
+    concentrations, so the mean is the same on every run and partitioning.
+    That matters because the index is discontinuous: a mean of
+    11.999999999999998 and one of 12.000000000000002 fall on opposite sides
+    of a band gap (50 against 500).  A single value comes back unchanged.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.avg(col.cast("decimal(38,18)")).cast("double")
+
+
 def daily_means(hourly: DataFrame, count_name: str = "n_rows") -> DataFrame:
     """Mean of each measure per station and UTC date, skipping NULLs, no minimum hours."""
     df = hourly if "date" in hourly.columns else hourly.withColumn("date", F.to_date("ts"))
@@ -45,7 +58,7 @@ def daily_means(hourly: DataFrame, count_name: str = "n_rows") -> DataFrame:
     return df.groupBy(KEY, "date").agg(
         F.avg(F.col("provider_index").cast("double")).alias("provider_index"),
         F.count(F.lit(1)).alias(count_name),
-        *[F.avg(c).alias(c) for c in measures])
+        *[exact_mean(c).alias(c) for c in measures])
 
 
 def daily_hour_coverage(hourly: DataFrame) -> DataFrame:

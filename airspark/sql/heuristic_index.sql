@@ -1 +1 @@
-SELECT request_id, round_even((pm2_5 + pm10 + no2 + so2) / 4, 1) AS heuristic_aqi FROM checked WHERE len(failing) = 0
+SELECT request_id, CAST(round_even(CAST((pm2_5 + pm10 + no2 + so2) / 4 AS DECIMAL(38, 18)), 1) AS DOUBLE) AS heuristic_aqi FROM checked WHERE len(failing) = 0

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airspark.columns import KEY, POLLUTANTS, VALUES
 from airspark.functions.aqi import overall_index
-from airspark.operators.readings import READING_ORDER, snapshot_hourly_readings
+from airspark.operators.readings import READING_ORDER, exact_mean, snapshot_hourly_readings
 from airspark.plans.features import enhanced_features
 from airspark.sources.archive import clean_archive
 from airspark.sources.live import parse_live
@@ -83,7 +83,7 @@ def daily_index(stream: DataFrame, table_dir: str, checkpoint: str, trigger: dic
         days = hourly.groupBy(KEY, "date").agg(
             F.avg(F.col("aqi_index").cast("double")).alias("provider_index"),
             F.count(F.lit(1)).alias("n_hours"),
-            *[F.avg(p).alias(p) for p in POLLUTANTS])
+            *[exact_mean(p).alias(p) for p in POLLUTANTS])
         days = days.select(KEY, "date", overall_index().alias("aqi_index"), "provider_index", "n_hours", *POLLUTANTS)
         upsert(days, daily_path, [KEY, "date"], "date")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airspark import jobs
 from airspark.columns import FEATURE_TABLE, KEY, POLLUTANTS
 from airspark.models.scoring import score_requests
-from airspark.operators.readings import snapshot_hourly_readings
+from airspark.operators.readings import exact_mean, snapshot_hourly_readings
 from airspark.plans.features import enhanced_features
 from airspark.sources.archive import load_daily
 from airspark.sources.live import live_index_latest
@@ -66,7 +66,7 @@ def test_stream_daily_index_equals_batch(spark, sf0001, scratch):
     from airspark.functions.aqi import overall_index
     expected = (hourly.groupBy(KEY, "date").agg(F.avg(F.col("aqi_index").cast("double")).alias("provider_index"),
                                                   F.count(F.lit(1)).alias("n_hours"),
-                                                  *[F.avg(p).alias(p) for p in POLLUTANTS])
+                                                  *[exact_mean(p).alias(p) for p in POLLUTANTS])
                 .withColumn("aqi_index", overall_index()))
     assert_same(got.select(*expected.columns), expected.toPandas(), [KEY, "date"], rel=1e-9)
 
