@@ -369,7 +369,7 @@ def heuristic_index(spark, root):
 
 def _export_split(spark, root):
     """The archive split by export: the earliest export run, and all later ones."""
-    rows = archive.clean_archive(_t(spark, root, "daily_archive")).repartition(KEY)
+    rows = archive.clean_archive(_t(spark, root, "daily_archive"))
     first = rows.agg(F.min("exported_at")).first()[0]
     old = archive.latest_export(rows.filter(F.col("exported_at") == F.lit(first)))
     new = archive.latest_export(rows.filter(F.col("exported_at") > F.lit(first)))

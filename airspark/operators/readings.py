@@ -17,8 +17,8 @@ def dedup_readings(records: DataFrame) -> DataFrame:
 
     Arrival order is (fetched_at, batch_id, position); values are never
     combined across records, so a refetched window replaces older values.
-    The grouping carries the UTC date so callers that go on to daily
-    aggregates can shuffle once on (station_id, date).
+    The grouping carries the UTC date so daily aggregates downstream can
+    use it without recomputing.
     """
     keep = ["batch_id", "fetched_at", "provider_index"] + POLLUTANTS
     df = records if "date" in records.columns else records.withColumn("date", F.to_date("ts"))

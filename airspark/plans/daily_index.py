@@ -1,10 +1,10 @@
 """Landed payloads to the daily table: mean measures and the 0-500 index per station-day.
 
-The plan shuffles the hourly records once, on (station_id, date): the
-last-arrival dedup groups by (station_id, date, ts) and the daily means by
-(station_id, date), and both are satisfied by that one hash partitioning.
-The key is fine-grained, so a station that lands a large share of all
-payloads is still spread over its days.
+The last-arrival dedup aggregates on (station_id, date, ts), with a partial
+step before the shuffle, so even a station that lands a third of all
+payloads is spread over its hours.  The daily means then shuffle only the
+deduplicated records (one per station-hour) on (station_id, date), and the
+join with the daily weather reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -27,10 +27,9 @@ DEFAULT_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def hourly_readings(pollution: DataFrame, kinds: Iterable[str] = ("history",)) -> tuple[DataFrame, DataFrame]:
-    """Deduplicated hourly records, shuffled once on (station_id, date), and pollution rejects."""
+    """Deduplicated hourly records and the pollution rejects."""
     parsed = parse_pollution(pollution, kinds)
     records = pollution_records(parsed).withColumn("date", F.to_date("ts"))
-    records = records.repartition(KEY, "date")
     return dedup_readings(records), rejects(parsed)
 
 
@@ -74,7 +73,7 @@ def run_daily_index_job(pollution: DataFrame, weather: DataFrame, out_dir: str)
     it is read by station-date keys downstream and stays small.
     """
     parsed = parse_pollution(pollution, ["history"])
-    records = pollution_records(parsed).withColumn("date", F.to_date("ts")).repartition(KEY, "date")
+    records = pollution_records(parsed).withColumn("date", F.to_date("ts"))
     hourly = dedup_readings(records)
     wrows, wrej = flatten_weather(weather, ["history"])
     days = latest_weather_days(wrows)

@@ -35,15 +35,13 @@ def latest_export(rows: DataFrame) -> DataFrame:
             .select(KEY, "date", *[F.col(f"r.{c}").alias(c) for c in VALUES]))
 
 
-def load_daily(archive: DataFrame, cluster: bool = True) -> DataFrame:
+def load_daily(archive: DataFrame) -> DataFrame:
     """The daily series: one typed row per (station_id, date).
 
-    With ``cluster`` the rows are hash-partitioned by station first, so the
-    dedup aggregate and every later per-station window share one exchange.
-    A station's daily series is bounded by its time span (a few thousand
-    rows), so a station always fits one task however large the network.
+    The dedup aggregates on (station_id, date) with a map-side partial step,
+    so repeated exports collapse before the shuffle and a station with a
+    huge share of raw rows is still spread over its dates.  Later
+    per-station windows shuffle only these deduplicated rows, which a
+    station's time span bounds (a few thousand per station).
     """
-    rows = clean_archive(archive)
-    if cluster:
-        rows = rows.repartition(KEY)
-    return latest_export(rows)
+    return latest_export(clean_archive(archive))

@@ -106,7 +106,7 @@ def feature_refresh(stream: DataFrame, table_dir: str, checkpoint: str, prefill:
         upsert(rows, raw_path, [KEY, "date"], "bucket", order=["exported_at"] + VALUES)
         buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
         stored = spark.read.parquet(raw_path).filter(F.col("bucket").isin(buckets)).drop("bucket", "exported_at")
-        feats = enhanced_features(stored.repartition(KEY), prefill).withColumn("bucket", station_bucket(F.col(KEY)))
+        feats = enhanced_features(stored, prefill).withColumn("bucket", station_bucket(F.col(KEY)))
         upsert(feats, feat_path, [KEY, "date"], "bucket", replace_partitions=True)
 
     return _start(stream.writeStream.foreachBatch(_batch_writer(merge)), checkpoint, trigger)
