@@ -179,3 +179,12 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     return signed.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group that near_copies finds, with all its columns.
+
+    Of several rows with that doc_id one stays; rows without doc_id all stay.
+    """
+    kept = near_copies(docs, size, percent).where("kept and doc_id is not null").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
