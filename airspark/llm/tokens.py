@@ -69,21 +69,21 @@ class Encoder:
         parts = pc.split_pattern(texts, " ")
         first = parts.offsets.to_numpy()
         first, units = first - first[0], parts.flatten().dictionary_encode()
-        codes, units = units.indices.to_numpy().astype(np.int64), units.dictionary.to_pylist()
+        codes, units = units.indices.to_numpy().astype(np.int64), units.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = self._ids(units)
         # a text's first unit has no blank before it, and is encoded as it stands
         starts = {x: len(ids) + k for k, x in enumerate({units[c] for c in codes[first[:-1]]})}
         ids += self._new(list(starts))
-        unsafe = np.array([not x or x[0].isspace() for x in units] + [False] * len(starts))
         codes[first[:-1]] = [starts[units[c]] for c in codes[first[:-1]]]
 
         pool = np.frombuffer(b"".join(ids), dtype=np.uint32)
         size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        apart = np.unique(np.searchsorted(first, np.flatnonzero((size == 0)[codes]), side="right") - 1)
         begin, size = (np.cumsum(size) - size)[codes], size[codes]
         upto = np.concatenate([[0], np.cumsum(size)])
         joined = pool[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])]
         found = np.split(joined, upto[first[1:-1]])
-        for row in np.unique(np.searchsorted(first, np.flatnonzero(unsafe[codes]), side="right") - 1):
+        for row in apart:
             found[row] = self._apart(texts[int(row)].as_py())
         return found
 
@@ -101,13 +101,16 @@ class Encoder:
                 self.known = dict(islice(self.known.items(), REMEMBERED // 2))
             self._learn({units[k] for k in new})
             for k in new:
-                ids[k] = self.known.get(units[k]) or self._new([f" {units[k]}"])[0]
+                ids[k] = self.known[units[k]]
         return ids
 
     def _learn(self, units: set[str]) -> None:
         """Words are encoded alone, marks after a word once for all words, anything else as it stands."""
         known, marks, word_ids, others = self.known, self.marks, self.library.model.tokenize, []
         for unit in units:
+            if not unit or unit[0].isspace():  # part of a longer run of white space
+                known[unit] = b""
+                continue
             word = unit.rstrip(_MARKS)
             if not word.isalpha():
                 others.append(unit)
