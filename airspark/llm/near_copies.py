@@ -67,26 +67,32 @@ def _signed(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 
 def _with_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """set_key, the full set, and the upper halves of its hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch["text"], size))
             yield pa.RecordBatch.from_arrays([
                 pa.array([set_key(x) for x in sets], pa.int64()), pa.array([x.astype(np.int64) for x in sets], pa.list_(pa.int64())),
-            ], ["set_key", "shingles"])
+                pa.array([(x >> np.uint64(32)).astype(np.uint32).tobytes() for x in sets], pa.binary()),
+            ], ["set_key", "shingles", "halves"])
     return run
 
 
+def _buckets(least: np.ndarray) -> np.ndarray:
+    """The bucket of each band, for signatures of shape (n, BANDS * ROWS)."""
+    least = least.reshape(-1, BANDS, ROWS).astype(np.uint64)
+    bucket = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), least.shape[:2])
+    for k in range(ROWS):
+        bucket = paired(bucket, least[:, :, k])
+    return bucket.astype(np.int64)
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """set_key and signature to one row for each band: set_key and bucket."""
-    number = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
         if batch.num_rows:
-            least = np.frombuffer(b"".join(batch["signature"].to_pylist()), dtype=np.uint32).reshape(-1, BANDS, ROWS).astype(np.uint64)
-            bucket = np.broadcast_to(number, least.shape[:2])
-            for k in range(ROWS):
-                bucket = paired(bucket, least[:, :, k])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(batch["set_key"].to_numpy(), BANDS)), pa.array(bucket.ravel().astype(np.int64))], ["set_key", "bucket"])
+            bucket = _buckets(np.frombuffer(b"".join(batch["signature"].to_pylist()), dtype=np.uint32))
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["set_key"].to_numpy(), BANDS)), pa.array(bucket.ravel())], ["set_key", "bucket"])
 
 
 def _alike(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
@@ -101,31 +107,40 @@ def _alike(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFra
     return pairs.join(side("a", "sa"), "a").join(side("b", "sb"), "b").select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of set keys whose full sets reach the threshold."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = classes.join(named, "set_key").select(F.col("first_id").alias("doc_id"))
-    sets = docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(_with_sets(size), "set_key long, shingles array<long>")
-    sets = written(sets.join(named, "set_key", "left_semi").dropDuplicates(["set_key"]), "near_copies")
     side = lambda key, name: sets.select(F.col("set_key").alias(key), F.col("shingles").alias(name))
     common, total = F.size(F.array_intersect("xa", "xb")), F.size("xa") + F.size("xb")
     return pairs.join(side("a", "xa"), "a").join(side("b", "xb"), "b").where(100 * common >= percent * (total - common)).select("a", "b")
 
 
-def _across(threshold: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Pairs of one block pair that lie in different components and may reach the threshold."""
+def _across(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Pairs of one block pair that lie in different components and reach the threshold, by the halves of their hashes.
+
+    A pair that has several buckets in common is compared in the first of them.
+    """
     def run(members: pd.DataFrame) -> pd.DataFrame:
         low, high = members["low"].iat[0], members["high"].iat[0]
         rows, others = (members[members["block"] == x] for x in (low, high))
         x, y = (np.frombuffer(b"".join(m["signature"]), dtype=np.uint32).reshape(-1, ROWS * BANDS) for m in (rows, others))
+        bx, by, bucket = _buckets(x), _buckets(y), members["bucket"].iat[0]
         a, b = rows["set_key"].to_numpy(), others["set_key"].to_numpy()
         ca, cb = rows["component"].to_numpy(), others["component"].to_numpy()
-        found = []
-        for i in range(len(a)):
+        sets = [np.frombuffer(h, dtype=np.uint32) for h in others["halves"]]
+        size = np.array([len(h) for h in sets])
+        found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+        for i, own in enumerate(np.frombuffer(h, dtype=np.uint32) for h in rows["halves"]):
             j = np.flatnonzero((cb != ca[i]) & ((a[i] < b) if low == high else True))
-            j = j[(y[j] == x[i]).mean(axis=1) >= threshold - MARGIN]
-            found.append(pd.DataFrame({"a": np.minimum(a[i], b[j]), "b": np.maximum(a[i], b[j])}))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+            j = j[(y[j] == x[i]).mean(axis=1) >= percent / 100 - MARGIN]
+            same = by[j] == bx[i]
+            j = j[bx[i][same.argmax(axis=1)] == bucket] if len(j) else j
+            if len(j):
+                joined = np.concatenate([sets[k] for k in j])
+                hit = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+                common = np.add.reduceat(hit.astype(np.int64), np.cumsum(size[j]) - size[j])
+                j = j[100 * common >= (percent - 1) * (len(own) + size[j] - common)]
+                found.append(pd.DataFrame({"a": np.minimum(a[i], b[j]), "b": np.maximum(a[i], b[j])}))
+        return pd.concat(found)
     return run
 
 
@@ -157,20 +172,22 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
     pairs = members.where("set_key <> pivot").select(F.least("set_key", "pivot").alias("a"), F.greatest("set_key", "pivot").alias("b")).distinct()
     pairs = written(_alike(pairs, classes, percent / 100), "near_copies")
-    links = written(_confirmed(pairs, docs, classes, size, percent), "near_copies")
+    wanted = members.select("set_key").distinct()
+    sets = docs.join(classes.join(wanted, "set_key").select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("text").mapInArrow(
+        _with_sets(size), "set_key long, shingles array<long>, halves binary")
+    sets = written(sets.join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"]), "near_copies")
+    links = written(_confirmed(pairs, sets, percent), "near_copies")
     joined = connected_components(links)
 
     placed = members.where("n > 2").join(joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 <> c1").select("bucket")
     count = F.ceil(F.col("n") / BLOCK).cast("int")
-    blocks = placed.join(split, "bucket").join(classes.select("set_key", "signature"), "set_key").withColumn(
+    blocks = placed.join(split, "bucket").join(classes.select("set_key", "signature"), "set_key").join(sets.select("set_key", "halves"), "set_key").withColumn(
         "block", F.pmod(F.xxhash64("set_key"), count).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
-    rest = blocks.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_key", "component", "signature")
-    rest = written(rest.groupBy("bucket", "low", "high").applyInPandas(_across(percent / 100), "a long, b long").distinct().join(
-        pairs, ["a", "b"], "left_anti"), "near_copies")
-    if not rest.isEmpty():
-        links = links.union(_confirmed(rest, docs, classes, size, percent))
+    rest = blocks.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_key", "component", "signature", "halves")
+    rest = written(rest.groupBy("bucket", "low", "high").applyInPandas(_across(percent), "a long, b long").distinct(), "near_copies")
+    links = links.union(_confirmed(rest, sets, percent))
 
     first = classes.select("set_key", "first_id")
     between = links.join(first.toDF("a", "ia"), "a").join(first.toDF("b", "ib"), "b").select(F.col("ia").alias("a"), F.col("ib").alias("b"))
