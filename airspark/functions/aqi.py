@@ -127,7 +127,3 @@ def rescale(raw: Column, scale: float = 50.0, clamp: bool = True, digits: int =
     if clamp:
         scaled = F.greatest(F.lit(0.0), F.least(scaled, F.lit(500.0)))
     return F.when(raw.isNull(), F.lit(None).cast("double")).otherwise(F.bround(scaled, digits))
-
-
-def max_of(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: F.greatest(a, b), cols)

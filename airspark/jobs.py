@@ -8,6 +8,8 @@ tables to the operators and plans of the package.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -426,34 +428,35 @@ def _family(spark, root, family):
     return store.family_dir(spark, table_path(root, "daily_archive"), f"{family}-{store.digest(settings)}")
 
 
+def _horizon_models(spark, directory, training, features, settings, labels=HORIZONS):
+    """Metrics of the horizon models; each horizon is trained, saved and resumed by itself."""
+    def one(label):
+        place = f"{directory}/metrics/{label}"
+        known = store.cached_metrics(spark, place)
+        if known is not None:
+            return known
+        target = f"aqi_{label}"
+        metrics, _ = TR.train_horizon_models(training, features, settings, directory, {target: TR.TARGETS[target]})
+        return store.save_metrics(metrics, place)
+
+    with ThreadPoolExecutor(max_workers=len(labels)) as pool:
+        return reduce(DataFrame.unionByName, list(pool.map(one, labels)))
+
+
 def horizon_models_compact(spark, root):
     """Boosted models per lead target on the 16-feature set; hold-out metrics."""
-    directory = _family(spark, root, "compact")
-    cached = store.cached_metrics(spark, directory)
-    if cached is not None:
-        return cached
-    metrics, _ = TR.train_horizon_models(training_set_compact(spark, root), COMPACT_FEATURES, TR.COMPACT_GBT,
-                                         directory)
-    return store.save_metrics(metrics, directory)
+    return _horizon_models(spark, _family(spark, root, "compact"), training_set_compact(spark, root), COMPACT_FEATURES, TR.COMPACT_GBT)
 
 
-def horizon_models_last_year(spark, root):
+def horizon_models_last_year(spark, root, labels=tuple(HORIZONS)):
     """Boosted models per lead target on the last year's 25-feature set; hold-out metrics."""
-    directory = _family(spark, root, "last_year")
-    cached = store.cached_metrics(spark, directory)
-    if cached is not None:
-        return cached
-    metrics, _ = TR.train_horizon_models(training_set_full(spark, root), FULL_FEATURES, TR.LAST_YEAR_GBT,
-                                         directory)
-    return store.save_metrics(metrics, directory)
+    return _horizon_models(spark, _family(spark, root, "last_year"), training_set_full(spark, root), FULL_FEATURES, TR.LAST_YEAR_GBT, labels)
 
 
 def last_year_models(spark, root, labels=tuple(HORIZONS)) -> dict:
-    """The stored last-year horizon models (trained first if absent); only ``labels`` are loaded."""
-    directory = _family(spark, root, "last_year")
-    if store.cached_metrics(spark, directory) is None:
-        horizon_models_last_year(spark, root)
-    return store.load_family(spark, directory, labels)
+    """The stored last-year horizon models named by ``labels``; only those absent are trained first."""
+    horizon_models_last_year(spark, root, tuple(labels))
+    return store.load_family(spark, _family(spark, root, "last_year"), labels)
 
 
 def same_day_forest(spark, root):
@@ -533,11 +536,9 @@ def request_scoring(spark, root):
 
 
 def request_scoring_fallback(spark, root):
-    first = None
-    for label in HORIZONS:  # the first model that loads
-        first = last_year_models(spark, root, [label]).get(label)
-        if first is not None:
-            break
+    """Score valid requests with the first stored model there is, else by formula; nothing is trained."""
+    stored = store.load_family(spark, _family(spark, root, "last_year"), HORIZONS)
+    first = next((model for model in stored.values() if model is not None), None)
     return SC.score_or_formula(requests.valid_requests(validate_requests(spark, root)), first)
 
 

@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airspark import session as sess
@@ -69,7 +69,7 @@ class GBTSettings:
         return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                             maxIter=self.trees, stepSize=self.learning_rate, maxDepth=self.depth,
                             subsamplingRate=self.row_sampling, featureSubsetStrategy=self.feature_sampling,
-                            seed=self.seed, maxBins=64, cacheNodeIds=False, checkpointInterval=10)
+                            seed=self.seed, maxBins=64, cacheNodeIds=False, checkpointInterval=50, maxMemoryInMB=1024)
 
 
 # Compact horizon models: 500 trees, rate 0.05, depth 6, 0.8 row and feature sampling.
@@ -90,11 +90,11 @@ def fit_gbt(train: DataFrame, features: Sequence[str], label: str, settings: GBT
     return Pipeline(stages=[assembler(features), settings.estimator(label)]).fit(train)
 
 
-def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int = 100, depth: int = 10,
+def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int = 100, depth: int = 30,
                seed: int = 42) -> PipelineModel:
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=seed,
-                               maxBins=64, cacheNodeIds=True)
+                               maxBins=64, cacheNodeIds=True, maxMemoryInMB=1024)
     return Pipeline(stages=[assembler(features), rf]).fit(train)
 
 
@@ -131,7 +131,7 @@ def train_horizon_models(training: DataFrame, features: Sequence[str], settings:
     fitted models by horizon label).  Models are saved under ``model_dir``.
     """
     spark = training.sparkSession
-    sess.shared_dir(spark)  # boosting checkpoints its running predictions every 10 trees
+    sess.shared_dir(spark)  # boosting checkpoints its running predictions
     data = stable_layout(holdout_split(training, test_fraction, seed)).persist()
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
@@ -156,7 +156,9 @@ def train_horizon_models(training: DataFrame, features: Sequence[str], settings:
 
 
 def load_model(path: str) -> PipelineModel | None:
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    """The saved model, or None if nothing is saved there; a damaged one raises."""
+    spark = SparkSession.active()
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
         return None
+    return PipelineModel.load(path)

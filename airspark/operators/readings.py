@@ -46,9 +46,10 @@ def exact_mean(c) -> Column:
     That matters because the index is discontinuous: a mean of
     11.999999999999998 and one of 12.000000000000002 fall on opposite sides
     of a band gap (50 against 500).  A single value comes back unchanged.
+    A value of 1e20 or more is no concentration and is left out.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.avg(col.cast("decimal(38,18)")).cast("double")
+    return F.avg(col.try_cast("decimal(38,18)")).cast("double")
 
 
 def daily_means(hourly: DataFrame, count_name: str = "n_rows") -> DataFrame:

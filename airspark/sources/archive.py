@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from airspark.columns import KEY, VALUES
 from airspark.functions.parsing import date_from_text, nan_to_null
-
-
-class MissingColumnError(ValueError):
-    """A required input column is absent."""
+from airspark.sources.tables import MissingColumnError
 
 
 def clean_archive(archive: DataFrame) -> DataFrame:

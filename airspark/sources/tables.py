@@ -53,8 +53,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+class MissingColumnError(ValueError):
+    """A required input column is absent."""
+
+
+#: Columns that the files themselves must have; a declared schema would supply them as NULL.
+REQUIRED = {"daily_archive": ("date",)}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table under ``root`` with its declared schema."""
+    if name in REQUIRED:
+        missing = set(REQUIRED[name]) - set(spark.read.parquet(table_path(root, name)).columns)
+        if missing:
+            raise MissingColumnError(f"{name} has no column {', '.join(sorted(missing))}")
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(root, name))

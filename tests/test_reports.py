@@ -1,5 +1,7 @@
 """Reports against brute-force numpy/pandas computations on the sf0.01 daily series."""
 
+import datetime as dt
+
 import math
 
 import numpy as np
@@ -7,6 +9,7 @@ import pandas as pd
 
 from airspark import jobs
 from airspark.columns import MEASURES, VALUES
+from airspark.operators import statistics as ST
 
 
 def _daily(spark, root):
@@ -88,3 +91,18 @@ def test_interpolation_matches_pandas(spark, sf001):
         for c in ["aqi_index", "pm10", "humidity"]:
             expected = g[c].reset_index(drop=True).interpolate(method="linear", limit_direction="forward")
             np.testing.assert_allclose(mine[c].to_numpy(float), expected.to_numpy(float), rtol=1e-9, equal_nan=True)
+
+
+def test_constant_series_have_no_autocorrelation(spark):
+    rows = [(k, dt.date(2026, 1, 1) + dt.timedelta(days=d), v) for d in range(100) for k, v in ((1, 50.0), (2, 50.3), (3, float(d % 7)))]
+    daily = spark.createDataFrame(rows, "station_id long, date date, aqi_index double")
+    for name, result in (("acf", ST.acf(daily)), ("pacf", ST.pacf(daily))):
+        known = {r["station_id"] for r in result.where(f"lag = 1 and {name} is not null").collect()}
+        assert known == {3}
+
+
+def test_pooled_quartiles_with_common_values(spark):
+    long = spark.range(4000).selectExpr("'weekend' feature", "cast(id % 7 >= 5 as double) value").union(
+        spark.range(1001).selectExpr("'even' feature", "cast(id as double) value")).repartition(7)
+    edges = {r["feature"]: (r["q1"], r["q2"], r["q3"]) for r in ST.pooled_quartile_edges(long).collect()}
+    assert edges == {"weekend": (0.0, 0.0, 1.0), "even": (250.0, 500.0, 750.0)}
