@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airspark.llm.tables import written
+
 #: Runs of at least 16 characters of keys and tokens, with a digit and a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
 #: Labelled findings to learn from, trees and their depth, and words kept on either side of a candidate.
@@ -55,7 +57,7 @@ def train_filter(findings: DataFrame, dictionary: DataFrame) -> PipelineModel:
     dictionary: a column word.
     """
     chosen = findings.where("candidate is not null and secret is not null").orderBy(F.xxhash64("candidate", "path", "beside"), "secret").limit(TRAINING_FINDINGS)
-    rows = _described(chosen, dictionary).withColumn("secret", F.col("secret").cast("double"))
+    rows = written(_described(written(chosen, "secrets"), dictionary).withColumn("secret", F.col("secret").cast("double")), "secrets")
     return Pipeline(stages=[
         HashingTF(inputCol="beside", outputCol="beside_words", numFeatures=128, binary=True),
         HashingTF(inputCol="places", outputCol="path_words", numFeatures=32, binary=True),
@@ -66,6 +68,6 @@ def train_filter(findings: DataFrame, dictionary: DataFrame) -> PipelineModel:
 
 def secrets(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, path: str) -> DataFrame:
     """All candidates with their probability: doc_id, path, word, candidate, score, is_secret (score of 0.5 or more)."""
-    rows = model.transform(_described(candidates(docs, path), dictionary))
+    rows = model.transform(_described(written(candidates(docs, path), "secrets"), dictionary))
     return rows.select("doc_id", "path", "word", "candidate", F.get(vector_to_array("probability"), F.lit(1)).alias("score")).withColumn(
         "is_secret", F.coalesce(F.col("score") >= 0.5, F.lit(False)))
