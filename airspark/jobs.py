@@ -62,7 +62,9 @@ def daily_index_from_payloads(spark, root):
 
 
 def flatten_pollution(spark, root):
-    rows, _ = payloads.flatten_pollution(_t(spark, root, "pollution_payloads"))
+    """Hourly records of all pollution payloads; the invalid payloads are written as a rejects table."""
+    rows, rejects = payloads.flatten_pollution(_t(spark, root, "pollution_payloads"))
+    rejects.write.parquet(f"{sess.run_dir(spark, 'flatten_pollution')}/rejects")
     return rows
 
 
@@ -83,7 +85,9 @@ def dedup_readings(spark, root):
 
 
 def flatten_weather(spark, root):
-    rows, _ = payloads.flatten_weather(_t(spark, root, "weather_payloads"))
+    """Days of all weather payloads; the invalid payloads are written as a rejects table."""
+    rows, rejects = payloads.flatten_weather(_t(spark, root, "weather_payloads"))
+    rejects.write.parquet(f"{sess.run_dir(spark, 'flatten_weather')}/rejects")
     return rows
 
 
@@ -387,8 +391,9 @@ def feature_group_upsert(spark, root, name: str = "daily_measures", version: int
 
 
 def feature_group_read(spark, root, name: str = "daily_measures", version: int = 1):
+    """Store the archive as version 1 of daily_measures, and read the group asked for; an unknown one has no rows."""
     store = sess.run_dir(spark, "feature_store")
-    FS.upsert_group(spark, daily_series(spark, root), store, name, version)
+    FS.upsert_group(spark, daily_series(spark, root), store, "daily_measures", 1)
     return FS.read_group(spark, store, name, version)
 
 

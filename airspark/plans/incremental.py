@@ -54,15 +54,15 @@ def refresh(pollution: DataFrame, weather: DataFrame, state_dir: str) -> dict[st
     dates = [r[0] for r in touched.select("date").distinct().collect()]
     if dates:
         hourly = (spark.read.parquet(hourly_path).filter(F.col("date").isin(dates))
-                  .join(touched, [KEY, "date"], "left_semi"))
+                  .join(touched, [KEY, "date"], "left_semi")
+                  if table_exists(spark, hourly_path) else
+                  spark.createDataFrame([], f"{KEY} bigint, date date, ts timestamp, provider_index int, "
+                                        + ", ".join(f"{c} double" for c in POLLUTANTS)))
         days = (spark.read.parquet(weather_path).filter(F.col("date").isin(dates))
                 .join(touched, [KEY, "date"], "left_semi").select(KEY, "date", *WEATHER)
                 if table_exists(spark, weather_path) else
                 spark.createDataFrame([], f"{KEY} bigint, date date, "
                                       + ", ".join(f"{c} double" for c in WEATHER)))
-        if not table_exists(spark, hourly_path):
-            hourly = spark.createDataFrame([], f"{KEY} bigint, date date, ts timestamp, provider_index int, "
-                                           + ", ".join(f"{c} double" for c in POLLUTANTS))
         upsert(daily_from_hourly(hourly, days), daily_path, [KEY, "date"], "date")
 
     done = (pol.select("batch_id", F.lit("pollution").alias("source"))

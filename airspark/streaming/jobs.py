@@ -105,6 +105,8 @@ def feature_refresh(stream: DataFrame, table_dir: str, checkpoint: str, prefill:
         rows = clean_archive(batch).withColumn("bucket", station_bucket(F.col(KEY)))
         upsert(rows, raw_path, [KEY, "date"], "bucket", order=["exported_at"] + VALUES)
         buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
+        if not buckets:  # no row with a usable date, so nothing to store or to read back
+            return
         stored = spark.read.parquet(raw_path).filter(F.col("bucket").isin(buckets)).drop("bucket", "exported_at")
         feats = enhanced_features(stored, prefill).withColumn("bucket", station_bucket(F.col(KEY)))
         upsert(feats, feat_path, [KEY, "date"], "bucket", replace_partitions=True)

@@ -8,8 +8,10 @@ from airspark.columns import MEASURES
 from airspark.functions.parsing import date_from_text
 from airspark.models.training import load_model
 from airspark.operators.readings import exact_mean
+from airspark.plans.incremental import refresh
 from airspark.sources.requests import validate_requests
-from airspark.sources.tables import MissingColumnError
+from airspark.sources.tables import MissingColumnError, read_table, stream_table
+from airspark.streaming import jobs as streams
 
 
 def test_request_bodies(spark):
@@ -35,6 +37,23 @@ def test_archive_without_dates(spark, tmp_path):
         jobs.load_daily(spark, str(tmp_path))
 
 
+def test_unknown_feature_group_is_empty(spark, sf0001):
+    assert jobs.feature_group_read(spark, sf0001, "no_such_group").isEmpty()
+    assert jobs.feature_group_read(spark, sf0001, version=2).isEmpty()
+
+
+def test_refresh_with_weather_only(spark, sf0001, tmp_path):
+    pollution, weather = (read_table(spark, sf0001, f"{x}_payloads") for x in ("pollution", "weather"))
+    assert refresh(pollution.where("false"), weather, str(tmp_path))["dates"] > 0
+
+
+def test_first_batch_without_usable_dates(spark, sf0001, tmp_path):
+    rows = read_table(spark, sf0001, "daily_archive").limit(5)
+    rows.withColumn("date", F.lit("no date")).write.parquet(str(tmp_path / "daily_archive.parquet"))
+    streams.run(streams.feature_refresh(stream_table(spark, str(tmp_path), "daily_archive"), str(tmp_path / "out"), str(tmp_path / "progress")))
+    assert not (tmp_path / "out").exists()
+
+
 def test_absent_and_damaged_models(spark, tmp_path):
     assert load_model(str(tmp_path / "none")) is None
     (tmp_path / "damaged").mkdir()
