@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airspark.llm.tables import written
 from airspark.llm.tokens import encoded, ship_vocabulary
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -70,15 +71,15 @@ def commit(changes: DataFrame, store: str, batch: str) -> bool:
     attempt = uuid.uuid4().hex
     new = changes.where("doc_id is not null").groupBy("doc_id", "tokenizer").agg(
         F.max(F.struct(F.coalesce("deleted", F.lit(False)).alias("deleted"), F.coalesce("n_tokens", F.lit(0)).alias("tokens"), "source", "lang")).alias("x"))
-    new = new.select("doc_id", "tokenizer", "x.*")
+    new = written(new.select("doc_id", "tokenizer", "x.*"), "token_totals")  # counted once, used twice
     old = _committed(spark, store, "ledger", _ENTRY).groupBy("doc_id", *KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents <> 0")
     # every new count, and minus the count that it replaces
     gone = old.join(new.select("doc_id", "tokenizer"), ["doc_id", "tokenizer"], "left_semi").select(
         "doc_id", *KEYS, (-F.col("documents")).alias("documents"), (-F.col("tokens")).alias("tokens"))
     entries = new.where("not deleted").select("doc_id", *KEYS, F.lit(1).cast("long").alias("documents"), "tokens").union(gone)
     entries.write.parquet(f"{store}/ledger/attempt={attempt}")
-    written = spark.read.schema(_ENTRY).parquet(f"{store}/ledger/attempt={attempt}")
-    written.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).write.parquet(f"{store}/deltas/attempt={attempt}")
+    entries = spark.read.schema(_ENTRY).parquet(f"{store}/ledger/attempt={attempt}")
+    entries.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).write.parquet(f"{store}/deltas/attempt={attempt}")
     spark.createDataFrame([(batch, attempt)], "batch string, attempt string").coalesce(1).write.mode("append").parquet(f"{store}/commits")
     return True
 
