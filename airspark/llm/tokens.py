@@ -42,12 +42,13 @@ def ship_vocabulary(spark: SparkSession, path: str) -> str:
 
 
 class Encoder:
-    """Ids of texts without special tokens, as arrays of unsigned 32-bit integers.
+    """Ids of texts, with no special tokens put around them, as arrays of unsigned 32-bit integers.
 
     A byte-level vocabulary splits a text before a blank that a visible character
     follows, and encodes each unit alone.  Most units occur again and again, so their ids
     are looked up, and the library encodes each new unit once.  Vocabularies of another
-    kind get whole texts.
+    kind get whole texts, and so does a text that holds an added token such as
+    <|endoftext|>, which the library finds before it splits.
     """
 
     def __init__(self, name: str) -> None:
@@ -55,9 +56,9 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(SparkFiles.get(name) if not os.path.isabs(name) else name)
-        self.library.encode_special_tokens = True
         kind = self.library.pre_tokenizer
         self.by_unit = self.library.normalizer is None and isinstance(kind, pre_tokenizers.ByteLevel) and not kind.add_prefix_space
+        self.added = "|".join(re.escape(x.content) for x in self.library.get_added_tokens_decoder().values())
         self.known: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
 
@@ -65,7 +66,18 @@ class Encoder:
         """Ids of each text; null is encoded as the empty text."""
         texts = texts.fill_null("")
         if not self.by_unit:
-            return [np.array(x.ids, dtype=np.uint32) for x in self.library.encode_batch(texts.to_pylist(), add_special_tokens=False)]
+            return self._whole(texts)
+        if self.added and (whole := pc.match_substring_regex(texts, self.added)).true_count:
+            found = self._by_unit(pc.if_else(whole, pa.scalar("", texts.type), texts))
+            for row, ids in zip(np.flatnonzero(whole), self._whole(texts.filter(whole)), strict=True):
+                found[row] = ids
+            return found
+        return self._by_unit(texts)
+
+    def _whole(self, texts: pa.Array) -> list[np.ndarray]:
+        return [np.array(x.ids, dtype=np.uint32) for x in self.library.encode_batch(texts.to_pylist(), add_special_tokens=False)]
+
+    def _by_unit(self, texts: pa.Array) -> list[np.ndarray]:
         parts = pc.split_pattern(texts, " ")
         first = parts.offsets.to_numpy()
         first, units = first - first[0], parts.flatten().dictionary_encode()

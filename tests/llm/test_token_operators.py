@@ -12,7 +12,8 @@ from airspark.llm.packing import best_fit, pack, packed_sequences, reduce_by_dom
 from airspark.llm.token_store import fetch, find_places, read_store, write_store
 from airspark.llm.token_totals import commit, totals
 
-TEXTS = [(4, "Hello  world,\n\n it's 3 o'clock. "), (1, None), (2, ""), (3, " blank\tfirst é 世界 !!"), (9, "word " * 3000), (None, "no key"), (4, "again")]
+TEXTS = [(4, "Hello  world,\n\n it's 3 o'clock. "), (1, None), (2, ""), (3, " blank\tfirst é 世界 !!"), (9, "word " * 3000), (None, "no key"), (4, "again"),
+         (5, "x<|endoftext|>y, and  one <|endoftext|> more")]  # made up: a special token's name within a text
 
 
 @pytest.fixture(scope="module")
