@@ -7,7 +7,7 @@ whatever the number of documents, and the pieces then look up their places in it
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -69,20 +69,37 @@ def reduce_by_dominance(counts: dict[int, int], size: int) -> tuple[list[Pattern
 
 
 def best_fit(counts: dict[int, int], size: int) -> list[Pattern]:
-    """Start each sequence with the longest piece left, and go on with the longest that fits."""
-    left, made = _Left(counts), []
-    while left.lengths:
-        room, chosen, at = size, {}, len(left.lengths) - 1
-        while at >= 0:
-            length = left.lengths[at]
-            chosen[length] = min(left.counts[length], room // length)
-            room -= chosen[length] * length
-            at = min(at, bisect_right(left.lengths, room)) - 1
-        copies = min(left.counts[k] // n for k, n in chosen.items())
-        made.append((copies, tuple(k for k, n in chosen.items() for _ in range(n))))
-        for length, n in chosen.items():
-            left.take(length, copies * n)
-    return made
+    """Put each piece, longest first, into the open sequence with the least room that still holds it.
+
+    Sequences filled alike are kept as one pattern.  Once a sequence has taken a piece, it has
+    the least room for the next one of that length, so it takes as many as it can hold.
+    """
+    made: dict[int, list[Pattern]] = {}
+    rooms: list[int] = []
+
+    def keep(room: int, pattern: Pattern) -> None:
+        if room not in made:
+            made[room] = []
+            insort(rooms, room)
+        made[room].append(pattern)
+
+    for length in sorted(counts, reverse=True):
+        n = counts[length]
+        while n:
+            at = bisect_left(rooms, length)
+            room, copies, held = size, n, ()
+            if at < len(rooms):
+                room = rooms[at]
+                copies, held = made[room].pop()
+                if not made[room]:
+                    del made[room], rooms[at]
+            each = min(room // length, n)
+            filled = min(copies, n // each)
+            keep(room - each * length, (filled, held + (length,) * each))
+            if held and filled < copies:
+                keep(room, (copies - filled, held))
+            n -= filled * each
+    return [pattern for patterns in made.values() for pattern in patterns]
 
 
 def _places(patterns: list[Pattern]) -> tuple[np.ndarray, ...]:

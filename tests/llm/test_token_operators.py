@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -62,6 +63,23 @@ def test_dominance_fixes_only_what_is_best():
     assert sum(n for n, _ in made) == 4 and all(sum(x) <= 100 for _, x in made)
 
 
+def test_best_fit_takes_the_least_room():
+    assert sum(n for n, _ in best_fit(dict(Counter([54, 50, 44, 32, 31, 30, 26, 11, 9, 9])), 100)) == 3
+    draw = random.Random(4)
+    for _ in range(300):
+        lengths = sorted((draw.randint(1, 40) for _ in range(draw.randint(0, 60))), reverse=True)
+        rooms = []
+        for x in lengths:
+            room = min((r for r in rooms if r >= x), default=None)
+            if room is None:
+                rooms.append(50 - x)
+            else:
+                rooms[rooms.index(room)] -= x
+        made = best_fit(dict(Counter(lengths)), 50)
+        assert sorted(50 - sum(own) for n, own in made for _ in range(n)) == sorted(rooms)
+        assert sorted((x for n, own in made for x in own * n), reverse=True) == lengths
+
+
 def test_totals_follow_changes_once(spark, tmp_path):
     store = str(tmp_path / "totals")
     columns = "doc_id long, source string, lang string, tokenizer string, n_tokens long, deleted boolean"
