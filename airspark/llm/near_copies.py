@@ -199,9 +199,12 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each group that near_copies finds, with all its columns.
+    """Keep one document of each group of near copies, the one with the smallest doc_id, with all its columns.
 
-    Of several rows with that doc_id one stays; rows without doc_id all stay.
+    Different texts that share a doc_id are documents of their own.  Of several rows with
+    the same doc_id and text one stays; rows without doc_id all stay.
     """
-    kept = near_copies(docs, size, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    rows = docs.where("doc_id is not null").withColumn("row_", F.xxhash64("doc_id", "text"))
+    groups = near_copies(rows.select(F.col("row_").alias("doc_id"), "text"), size, percent).select(F.col("doc_id").alias("row_"), "component_id").distinct()
+    kept = rows.select("row_", "doc_id").join(groups, "row_").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_")).alias("kept"))
+    return rows.join(kept.select("kept.row_"), "row_", "left_semi").dropDuplicates(["row_"]).select(*docs.columns).union(docs.where("doc_id is null"))

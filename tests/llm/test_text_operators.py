@@ -61,6 +61,14 @@ def test_near_copies(spark, size):
     assert kept.columns == rows.columns and kept.count() == len(set(want.values())) + 1
 
 
+def test_near_copies_with_a_shared_doc_id(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(60)) for x in "abcd")
+    docs = [(1, a), (1, b), (2, f"{a} more"), (3, f"{b} more"), (4, c), (5, d), (5, f"{d} more"), (5, d), (6, None), (6, "")]
+    kept = [tuple(r) for r in without_near_copies(spark.createDataFrame(docs, DOCS)).collect()]
+    assert {x for x in kept if x[0] != 5} == {(1, a), (1, b), (4, c), (6, None), (6, "")}
+    assert len(kept) == 6
+
+
 def test_benchmark_passages(spark):
     items = [(1, "the cat sat on the mat today"), (2, "cat"), (3, ""), (4, None), (5, "a b c d"), (None, "zz")]
     docs = [(1, "So, the CAT sat on the mat today. Yes"), (2, None), (3, ""), (4, "a b c a b c d"), (5, "zz top"), (6, "é the cat sat on")]
