@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airspark.llm.decontamination import benchmark_matches, is_contaminated
+from airspark.llm.decontamination import benchmark_matches, is_contaminated, without_spans
 from airspark.llm.line_quality import train_field, with_quality
 from airspark.llm.line_runs import without_later_copies
 from airspark.llm.near_copies import without_near_copies
@@ -29,6 +29,11 @@ def _wide(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(*(x if x in ("doc_id", "text") else F.col("others")[x].alias(x) for x in columns))
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Set n_chars, if there is one, to the length of the text."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose lines are good for 0.3 of their length or more."""
     field = train_field(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -38,8 +43,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that stand earlier; documents of which nothing is left go."""
     rows = without_later_copies(_narrow(docs)).where("n_removed = 0 or trim(text) <> ''")
-    out = _wide(rows, docs.columns)
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
+    return _recounted(_wide(rows, docs.columns))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +52,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with one word in twenty or more from passages of benchmark items."""
+    """Drop documents with one word in twenty or more from passages of benchmark items, and cut such passages from the others."""
     found = benchmark_matches(_narrow(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _wide(found.where(~is_contaminated()), docs.columns)
+    return _recounted(_wide(found.where(~is_contaminated()).withColumn("text", without_spans()), docs.columns))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

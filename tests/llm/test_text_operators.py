@@ -13,6 +13,7 @@ from airspark.llm.line_runs import without_later_copies
 from airspark.llm.near_copies import near_copies, without_near_copies
 from airspark.llm.secrets import candidates, secrets, train_filter
 from airspark.llm.toxicity import train_chain, with_toxicity
+from corpus_pipeline import decontamination
 
 DOCS = "doc_id long, text string"
 
@@ -79,6 +80,14 @@ def test_benchmark_passages(spark):
         4: (7, 4, ["5"], True, "a b c "), 5: (2, 0, [], False, "zz top"), 6: (5, 1, ["2"], True, "é the  sat on")}
 
 
+def test_passages_are_cut_from_documents_that_stay(spark, tmp_path):
+    passage, own = (" ".join(f"{x}{k}" for k in range(n)) for x, n in (("item", 15), ("word", 400)))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = [(1, f"{own} {passage}. End", 0), (2, f"Mostly {passage}", 0), (3, own, len(own)), (4, None, None)]
+    kept = decontamination(spark, spark.createDataFrame(docs, DOCS + ", n_chars int"), str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in kept) == [(1, f"{own} . End", len(own) + 6), (3, own, len(own)), (4, None, None)]
+
+
 def test_repeated_line_runs(spark):
     draw = random.Random(3)
     kinds = ["a b c", "d", "e f", "g h i j", "", "k l", "m n o p q r"]
