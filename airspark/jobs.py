@@ -423,8 +423,8 @@ def daily_index_job(spark, root, out_dir: str | None = None):
 HORIZONS = ["24h", "48h", "72h"]
 
 
-_SETTINGS = {"compact": lambda: repr(TR.COMPACT_GBT), "last_year": lambda: repr(TR.LAST_YEAR_GBT),
-             "same_day": lambda: "forest-100-all-depth10-seed42"}
+_SETTINGS = {"compact": lambda: repr(TR.COMPACT_BOOST), "last_year": lambda: repr(TR.LAST_YEAR_BOOST),
+             "same_day": lambda: repr(TR.SAME_DAY_FOREST)}
 
 
 def _family(spark, root, family):
@@ -450,12 +450,12 @@ def _horizon_models(spark, directory, training, features, settings, labels=HORIZ
 
 def horizon_models_compact(spark, root):
     """Boosted models per lead target on the 16-feature set; hold-out metrics."""
-    return _horizon_models(spark, _family(spark, root, "compact"), training_set_compact(spark, root), COMPACT_FEATURES, TR.COMPACT_GBT)
+    return _horizon_models(spark, _family(spark, root, "compact"), training_set_compact(spark, root), COMPACT_FEATURES, TR.COMPACT_BOOST)
 
 
 def horizon_models_last_year(spark, root, labels=tuple(HORIZONS)):
     """Boosted models per lead target on the last year's 25-feature set; hold-out metrics."""
-    return _horizon_models(spark, _family(spark, root, "last_year"), training_set_full(spark, root), FULL_FEATURES, TR.LAST_YEAR_GBT, labels)
+    return _horizon_models(spark, _family(spark, root, "last_year"), training_set_full(spark, root), FULL_FEATURES, TR.LAST_YEAR_BOOST, labels)
 
 
 def last_year_models(spark, root, labels=tuple(HORIZONS)) -> dict:
@@ -472,7 +472,7 @@ def same_day_forest(spark, root):
         return cached
     data = TR.stable_layout(TR.holdout_split(enhanced_features(spark, root))).persist()
     train, test = data.filter("split = 'train'"), data.filter("split = 'test'")
-    model = TR.fit_forest(train, SAME_DAY_FEATURES, "aqi_index")
+    model = TR.fit_forest(train, SAME_DAY_FEATURES, "aqi_index", **TR.SAME_DAY_FOREST)
     model.write().overwrite().save(f"{directory}/forest")
     m = TR.regression_metrics(model.transform(test), "aqi_index").first()
     n_train = train.count()

@@ -13,7 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from airspark import session as sess
+from airspark.models import boosting
 from airspark.models.training import load_model
+from airspark.session import exists
 
 
 def _mtime(spark: SparkSession, path: str) -> int:
@@ -23,12 +25,6 @@ def _mtime(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else 0
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def digest(text: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
@@ -41,15 +37,14 @@ def family_dir(spark: SparkSession, input_path: str, family: str) -> str:
     return f"{model_root(spark, input_path)}/{family}"
 
 
-# Loaded pipelines per (Spark application, path): reading a many-tree model back takes
-# tens of seconds, and the jobs of one session share the same stored models.
+# Loaded models per (Spark application, path), for the jobs of one session share them.
 _LOADED: dict[tuple[str, str], object] = {}
 
 
-def load_cached(spark: SparkSession, path: str):
+def load_cached(spark: SparkSession, path: str, load=lambda spark, path: load_model(path)):
     key = (spark.sparkContext.applicationId, path)
     if key not in _LOADED:
-        model = load_model(path)
+        model = load(spark, path)
         if model is None:
             return None
         _LOADED[key] = model
@@ -57,7 +52,8 @@ def load_cached(spark: SparkSession, path: str):
 
 
 def load_family(spark: SparkSession, directory: str, labels) -> dict:
-    return {label: load_cached(spark, f"{directory}/{label}") for label in labels}
+    """The boosted models of a family by label; None for those that aren't complete."""
+    return {label: load_cached(spark, f"{directory}/{label}", boosting.load) for label in labels}
 
 
 def cached_metrics(spark: SparkSession, directory: str) -> DataFrame | None:

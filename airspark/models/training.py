@@ -8,17 +8,17 @@ row placement (and with it tree sampling) is the same on every rerun.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
 from typing import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airspark import session as sess
 from airspark.columns import HORIZON_LABELS, KEY, TARGETS
+from airspark.models import boosting
+from airspark.models.boosting import BoostedTrees, BoostSettings
 
 
 def holdout_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, chronological: bool = False,
@@ -55,41 +55,21 @@ def stable_layout(df: DataFrame, partitions: int | None = None, keys: Sequence[s
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
-@dataclass
-class GBTSettings:
-    trees: int = 100
-    learning_rate: float = 0.3
-    depth: int = 6
-    row_sampling: float = 1.0
-    feature_sampling: str = "all"
-    seed: int = 42
-    extra: dict = field(default_factory=dict)
-
-    def estimator(self, label: str) -> GBTRegressor:
-        return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
-                            maxIter=self.trees, stepSize=self.learning_rate, maxDepth=self.depth,
-                            subsamplingRate=self.row_sampling, featureSubsetStrategy=self.feature_sampling,
-                            seed=self.seed, maxBins=64, cacheNodeIds=False, checkpointInterval=50, maxMemoryInMB=1024)
-
-
 # Compact horizon models: 500 trees, rate 0.05, depth 6, 0.8 row and feature sampling.
-COMPACT_GBT = GBTSettings(trees=500, learning_rate=0.05, depth=6, row_sampling=0.8, feature_sampling="0.8")
-# Last-year horizon models: 700 trees, rate 0.03, depth 7, 0.9 sampling.  The L2 (1.2)
-# and L1 (0.6) penalties of the original learner have no MLlib counterpart.
-LAST_YEAR_GBT = GBTSettings(trees=700, learning_rate=0.03, depth=7, row_sampling=0.9, feature_sampling="0.9",
-                            extra={"reg_lambda": 1.2, "reg_alpha": 0.6})
+COMPACT_BOOST = BoostSettings(trees=500, learning_rate=0.05, depth=6, row_sampling=0.8, feature_sampling=0.8)
+# Last-year horizon models: 700 trees, rate 0.03, depth 7, 0.9 sampling, penalties on leaf values.
+LAST_YEAR_BOOST = BoostSettings(trees=700, learning_rate=0.03, depth=7, row_sampling=0.9, feature_sampling=0.9,
+                                l1=0.6, l2=1.2)
 # Library defaults of the feature-store trainer: 100 trees, rate 0.3, depth 6.
-DEFAULT_GBT = GBTSettings()
+DEFAULT_BOOST = BoostSettings()
+# Same-day forest: 100 trees as deep as MLlib lets them be.
+SAME_DAY_FOREST = {"trees": 100, "depth": 30, "seed": 42}
 
 
 def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
 
-def fit_gbt(train: DataFrame, features: Sequence[str], label: str, settings: GBTSettings) -> PipelineModel:
-    return Pipeline(stages=[assembler(features), settings.estimator(label)]).fit(train)
-
-
 def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int = 100, depth: int = 30,
                seed: int = 42) -> PipelineModel:
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
@@ -98,8 +78,10 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int
     return Pipeline(stages=[assembler(features), rf]).fit(train)
 
 
-def model_inputs(model: PipelineModel) -> list[str]:
-    """The feature names a fitted pipeline assembles, in order."""
+def model_inputs(model: PipelineModel | BoostedTrees) -> list[str]:
+    """The feature names a fitted model takes, in order."""
+    if isinstance(model, BoostedTrees):
+        return model.inputs
     for stage in model.stages:
         if isinstance(stage, VectorAssembler):
             return list(stage.getInputCols())
@@ -117,21 +99,16 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str = "predict
                       F.when(F.col("var") > 0, F.lit(1.0) - F.col("mse") / F.col("var")).alias("r2"))
 
 
-def _save(model: PipelineModel, path: str | None) -> None:
-    if path:
-        model.write().overwrite().save(path)
-
-
-def train_horizon_models(training: DataFrame, features: Sequence[str], settings: GBTSettings,
+def train_horizon_models(training: DataFrame, features: Sequence[str], settings: BoostSettings,
                          model_dir: str | None = None, targets: dict[str, int] = TARGETS,
-                         test_fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, dict[str, PipelineModel]]:
+                         test_fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, dict[str, BoostedTrees]]:
     """One boosted model per lead target on the train rows; metrics on the test rows.
 
     Returns (metrics DataFrame with horizon, n_train, n_test, mae, rmse, r2;
-    fitted models by horizon label).  Models are saved under ``model_dir``.
+    fitted models by horizon label).  Models grow under ``model_dir``; one that
+    an earlier run has begun there is continued.
     """
     spark = training.sparkSession
-    sess.shared_dir(spark)  # boosting checkpoints its running predictions
     data = stable_layout(holdout_split(training, test_fraction, seed)).persist()
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
@@ -139,13 +116,11 @@ def train_horizon_models(training: DataFrame, features: Sequence[str], settings:
 
     def fit_one(target: str):
         label = HORIZON_LABELS.get(target, target)
-        model = fit_gbt(train, features, target, settings)
-        _save(model, f"{model_dir}/{label}" if model_dir else None)
+        model = boosting.fit(train, features, target, settings, f"{model_dir}/{label}" if model_dir else None)
         m = regression_metrics(model.transform(test), target).first()
         return label, model, (label, n_train, m["n"], m["mae"], m["rmse"], m["r2"])
 
-    # each boosting fit is a long chain of small jobs; fitting the horizons from
-    # separate threads lets the scheduler interleave them
+    # one task grows one model, so threads let the models grow side by side
     with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
         results = list(pool.map(fit_one, list(targets)))
     rows = [r for _, _, r in results]

@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from airspark.columns import FEATURE_TABLE, KEY
 from airspark.functions.calendar import calendar_parts
-from airspark.models import store
-from airspark.models.training import DEFAULT_GBT, fit_gbt, holdout_split, regression_metrics
+from airspark.models import boosting, store
+from airspark.models.training import DEFAULT_BOOST, holdout_split, regression_metrics
 from airspark.plans import feature_store as FS
 
 RUNS_SCHEMA = "model_name string, version int, n_features int, mae double"
@@ -43,16 +43,15 @@ def train_from_feature_store(spark: SparkSession, features: DataFrame, registry:
     seed = random.SystemRandom().randrange(1, 2 ** 31)
     split = holdout_split(view, 0.2, seed)
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
-    model = fit_gbt(train.filter(F.col("label").isNotNull()), names, "label", DEFAULT_GBT)
-    mae = regression_metrics(model.transform(test.filter(F.col("label").isNotNull())), "label").first()["mae"]
-
     runs_path = f"{registry}/model_runs"
     previous = 0
     if store.exists(spark, f"{runs_path}/_SUCCESS") or store.exists(spark, runs_path):
         prev = spark.read.parquet(runs_path).filter(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
         previous = prev or 0
     version = previous + 1
-    model.write().overwrite().save(f"{registry}/models/{model_name}/v{version}")
+    place = f"{registry}/models/{model_name}/v{version}-{seed}"  # a run that was stopped leaves no parts for this one
+    model = boosting.fit(train.filter(F.col("label").isNotNull()), names, "label", DEFAULT_BOOST, place)
+    mae = regression_metrics(model.transform(test.filter(F.col("label").isNotNull())), "label").first()["mae"]
     run = spark.createDataFrame([(model_name, version, len(names), mae)], RUNS_SCHEMA)
     run.write.mode("append").parquet(runs_path)
     return run

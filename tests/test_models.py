@@ -8,10 +8,11 @@ from airspark import jobs
 from airspark.columns import COMPACT_FEATURES, FULL_FEATURES
 from airspark.models import scoring as SC
 from airspark.models import training as TR
+from airspark.models.boosting import BoostSettings
 from airspark.sources.requests import valid_requests, validate_requests
 from airspark.sources.tables import read_table
 
-SMALL = TR.GBTSettings(trees=4, learning_rate=0.1, depth=3, row_sampling=0.8, feature_sampling="0.8")
+SMALL = BoostSettings(trees=4, learning_rate=0.1, depth=3, row_sampling=0.8, feature_sampling=0.8)
 
 
 def test_horizon_training_laws_and_rerun(spark, sf001):
