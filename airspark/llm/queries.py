@@ -13,6 +13,7 @@ from airspark.llm.line_runs import without_later_copies
 from airspark.llm.near_copies import near_copies
 from airspark.llm.near_vectors import near_vectors
 from airspark.llm.packing import pack, token_pieces
+from airspark.llm.repeated_passages import without_repeats
 from airspark.llm.token_store import find_places, read_store, write_store
 from airspark.session import run_dir
 
@@ -67,3 +68,9 @@ def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token pieces of all documents with their places in sequences of 2048 ids."""
     pieces = token_pieces(_table(spark, sf_dir, "documents", "doc_id", "text"), vocabulary(), 2048, end_id=0)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 2048)
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document stand in earlier passages of 20 words, and a digest of the words left."""
+    rows = without_repeats(_table(spark, sf_dir, "documents", "doc_id", "text"), 20)
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -19,7 +19,8 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 #: Bytes hashed at once; bounds the memory of a task whatever the length of a text.
 _PIECE = 1 << 21
 
-_LOWER = np.arange(256, dtype=np.uint8)
+_SAME = np.arange(256, dtype=np.uint8)
+_LOWER = _SAME.copy()
 _LOWER[65:91] += 32
 
 
@@ -79,21 +80,22 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 22)
             at = upto
 
 
-def words(texts: pa.Array, kind: np.ndarray) -> Words:
-    """Hashed words of each row after lower-casing A-Z; null and empty texts have none."""
+def words(texts: pa.Array, kind: np.ndarray, lower: bool = True) -> Words:
+    """Hashed words of each row, after lower-casing A-Z if asked; null and empty texts have none."""
+    case = _LOWER if lower else _SAME
     data, offsets = text_bytes(texts)
     parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     at = 0
     while at < len(data):
         upto = min(len(data), at + _PIECE)
         if upto < len(data):
-            gaps = np.flatnonzero(~kind[_LOWER[data[at:upto]]])
+            gaps = np.flatnonzero(~kind[case[data[at:upto]]])
             if len(gaps):
                 upto = at + int(gaps[-1]) + 1
             else:  # one word longer than a piece: go on to its end
-                while upto < len(data) and kind[_LOWER[data[upto]]]:
+                while upto < len(data) and kind[case[data[upto]]]:
                     upto += 1
-        parts.append(_piece(data[at:upto], offsets, at, kind))
+        parts.append(_piece(case[data[at:upto]], offsets, at, kind))
         at = upto
     if not parts:
         none = np.empty(0, dtype=np.int64)
@@ -103,7 +105,6 @@ def words(texts: pa.Array, kind: np.ndarray) -> Words:
 
 
 def _piece(data: np.ndarray, offsets: np.ndarray, at: int, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data = _LOWER[data]
     inside = kind[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -120,6 +121,15 @@ def _piece(data: np.ndarray, offsets: np.ndarray, at: int, kind: np.ndarray) ->
     return hashes, begin + at, end + at
 
 
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``size`` neighbouring words."""
+    if len(hashes) < size:
+        return np.empty(0, dtype=np.uint64)
+    total = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _powers(_STEP, len(hashes)), out=total[1:])
+    return mixed((total[size:] - total[:-size]) * _powers(_BACK, len(hashes))[:len(hashes) - size + 1])
+
+
 _known: dict[int, np.ndarray] = {}
 
 
