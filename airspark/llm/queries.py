@@ -13,6 +13,7 @@ from airspark.llm.line_runs import without_later_copies
 from airspark.llm.near_copies import near_copies
 from airspark.llm.near_vectors import near_vectors
 from airspark.llm.packing import pack, token_pieces
+from airspark.llm.phrases import collocations, frequent_phrases
 from airspark.llm.repeated_passages import without_repeats
 from airspark.llm.token_store import find_places, read_store, write_store
 from airspark.session import run_dir
@@ -74,3 +75,8 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document stand in earlier passages of 20 words, and a digest of the words left."""
     rows = without_repeats(_table(spark, sf_dir, "documents", "doc_id", "text"), 20)
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(frequent_phrases(_table(spark, sf_dir, "documents", "lang", "text"), 30), 2000)
