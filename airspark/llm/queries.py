@@ -15,6 +15,7 @@ from airspark.llm.near_vectors import near_vectors
 from airspark.llm.packing import pack, token_pieces
 from airspark.llm.phrases import collocations, frequent_phrases
 from airspark.llm.repeated_passages import without_repeats
+from airspark.llm.spellings import spelling_groups, word_counts
 from airspark.llm.token_store import find_places, read_store, write_store
 from airspark.session import run_dir
 
@@ -80,3 +81,8 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return collocations(frequent_phrases(_table(spark, sf_dir, "documents", "lang", "text"), 30), 2000)
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The common form of each word, after one word in 97 has lost a letter."""
+    return spelling_groups(word_counts(_table(spark, sf_dir, "documents", "doc_id", "text"), shortest=5, least=3, slip=97))

@@ -130,6 +130,11 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed((total[size:] - total[:-size]) * _powers(_BACK, len(hashes))[:len(hashes) - size + 1])
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The factors of places 0 to n - 1 in a hash of a sequence, and what undoes them."""
+    return _powers(_STEP, n), _powers(_BACK, n)
+
+
 _known: dict[int, np.ndarray] = {}
 
 
