@@ -16,8 +16,10 @@ from pyspark.sql import SparkSession
 
 from airspark.llm.words import slices
 
-#: Text units whose ids a worker remembers; beyond that it forgets those it met last, as common ones come early.
-REMEMBERED = 1_000_000
+#: Text units whose ids a worker remembers, some 200 bytes each; beyond that it forgets those it met last, as common ones come early.
+REMEMBERED = 600_000
+#: How many it keeps from task to task.
+KEPT = 250_000
 
 #: Byte-level vocabularies never join what stands on the two sides of such a blank.
 _BREAK = re.compile(r" (?=\S)")
@@ -110,12 +112,18 @@ class Encoder:
         new = [k for k, x in enumerate(ids) if x is None]
         if new:
             if len(self.known) > REMEMBERED:
-                self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+                self.forget(REMEMBERED // 2)
             self._learn({units[k] for k in new})
             for k in new:
                 ids[k] = self.known[units[k]]
         return ids
 
+    def forget(self, kept: int) -> None:
+        """Keep the units met first, and give memory back."""
+        if len(self.known) > kept:
+            self.known = dict(islice(self.known.items(), kept))
+        pa.default_memory_pool().release_unused()
+
     def _learn(self, units: set[str]) -> None:
         """Words are encoded alone, marks after a word once for all words, anything else as it stands."""
         known, marks, word_ids, others = self.known, self.marks, self.library.model.tokenize, []
@@ -155,3 +163,4 @@ def encoded(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.R
     """Slices of the batches of a few MB each, with the ids of their column text."""
     for part in slices(batches, "text"):
         yield part, encoder(name).encode(part["text"])
+    encoder(name).forget(KEPT)
