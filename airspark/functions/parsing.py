@@ -26,3 +26,8 @@ def date_from_text(text: Column, pattern: str = ARCHIVE_DATE_PATTERN) -> Column:
 
 def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
+
+
+def finite_or_null(c: Column) -> Column:
+    """The value unless it is NaN or infinite, as JSON texts such as "NaN" and "Infinity" become."""
+    return F.when(F.abs(c) < F.lit(float("inf")), c)

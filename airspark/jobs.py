@@ -21,6 +21,8 @@ from airspark.functions.aqi import health_category, overall_index, rescale, sub_
 from airspark.functions.calendar import calendar_features, calendar_parts
 from airspark.functions.derived import derived_measures
 from airspark.operators import readings as R
+from airspark.operators.drift import distribution_drift
+from airspark.operators.episodes import pollution_episodes as _pollution_episodes
 from airspark.operators import reports as REP
 from airspark.operators import series as S
 from airspark.operators import statistics as ST
@@ -32,6 +34,8 @@ from airspark.plans import forecasts as FC
 from airspark.sources import archive, live, payloads, requests
 from airspark.sources.forecasts import harmonise_forecast as _harmonise
 from airspark.sources.stations import backfill_windows as _backfill_windows
+from airspark.sources.stations import refetch_plan as _refetch_plan
+from airspark.models import day_ahead as DA
 from airspark.models import explain as EX
 from airspark.models import scoring as SC
 from airspark.models import store
@@ -104,6 +108,11 @@ def backfill_windows(spark, root):
     return _backfill_windows(_t(spark, root, "stations"))
 
 
+def refetch_plan(spark, root):
+    """History windows still to be fetched: never requested, or answered only by errors and broken bodies."""
+    return _refetch_plan(_t(spark, root, "stations"), _t(spark, root, "pollution_payloads"))
+
+
 def snapshot_from_current(spark, root):
     rows, _ = payloads.snapshot_from_current(_t(spark, root, "pollution_payloads"))
     return rows
@@ -256,6 +265,16 @@ def pollutant_means(spark, root):
     return REP.pollutant_means(daily_series(spark, root))
 
 
+def pollution_episodes(spark, root):
+    """Unbroken runs of days with an index above 150, with their length and peak."""
+    return _pollution_episodes(daily_series(spark, root))
+
+
+def request_drift(spark, root):
+    """How far the measures in valid scoring requests lie from those of the last year's training rows."""
+    return distribution_drift(trailing_year(spark, root), requests.valid_requests(validate_requests(spark, root)))
+
+
 def monthly_distribution(spark, root):
     return ST.monthly_distribution(daily_series(spark, root))
 
@@ -522,6 +541,19 @@ def direct_forecast_next3(spark, root):
     return SC.direct_forecast(daily_series(spark, root), by_h)
 
 
+def day_ahead_forecast(spark, root, test_from: _dt.date = DA.TEST_FROM):
+    """Forecasts one, two and three days ahead, with a back-test and the next three days written beside them."""
+    directory = store.family_dir(spark, table_path(root, "daily_archive"), f"day_ahead-{store.digest(f'{TR.LAST_YEAR_BOOST!r} {test_from}')}")
+    forecasts = DA.day_ahead_forecast(daily_series(spark, root), directory, test_from=test_from)
+    base = sess.run_dir(spark, "day_ahead")
+    forecasts.write.parquet(f"{base}/forecasts")
+    forecasts = spark.read.schema(forecasts.schema).parquet(f"{base}/forecasts")
+    DA.backtest(forecasts).write.parquet(f"{base}/metrics")
+    latest = F.max("date").over(S.whole())
+    forecasts.withColumn("latest", latest).filter("date = latest").drop("latest", "actual").write.parquet(f"{base}/next_days")
+    return forecasts
+
+
 def carry_forward_forecast(spark, root):
     model = last_year_models(spark, root, ["72h"]).get("72h")
     return SC.carry_forward(expand_horizons(spark, root), model)
@@ -626,6 +658,14 @@ def stream_live_index(spark, root):
     return spark.read.parquet(f"{base}/latest").select(KEY, "fetched_at", "aqi", "status")
 
 
+def stream_category_changes(spark, root):
+    """Each change of a station's live health category, from the streamed live feed."""
+    sess.prepare(spark)
+    base, ckpt = _stream_dirs(spark, "stream_category_changes")
+    STR.run(STR.category_changes(stream_table(spark, root, "live_feed"), base, ckpt))
+    return STR.read_category_changes(spark, base)
+
+
 def stream_request_scoring(spark, root):
     sess.prepare(spark)
     model = last_year_models(spark, root, ["72h"]).get("72h")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airspark.columns import POLLUTANTS, WEATHER
-from airspark.functions.parsing import nan_to_null
+from airspark.functions.parsing import finite_or_null
 
 # Typed body schemas.  Spark's JSON reader keeps partial results, so a value of
 # the wrong type (a string where a number belongs, a fractional dt) becomes
@@ -101,7 +101,7 @@ def pollution_records(parsed: DataFrame, keep_undated: bool = False) -> DataFram
         F.col("position").cast("int").alias("position"),
         F.timestamp_seconds(F.col("rec.dt")).alias("ts"),
         F.col("rec.main.aqi").alias("provider_index"),
-        *[nan_to_null(F.col(f"rec.components.{p}")).alias(p) for p in POLLUTANTS],
+        *[finite_or_null(F.col(f"rec.components.{p}")).alias(p) for p in POLLUTANTS],
     )
     return df if keep_undated else df.filter(F.col("ts").isNotNull())
 
@@ -127,7 +127,7 @@ def snapshot_from_current(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
                 F.col("fetched_at").alias("polled_at"),
                 F.timestamp_seconds(first.getField("dt")).alias("observed_at"),
                 first.getField("main").getField("aqi").alias("aqi_index"),
-                *[nan_to_null(first.getField("components").getField(p)).alias(p) for p in POLLUTANTS])
+                *[finite_or_null(first.getField("components").getField(p)).alias(p) for p in POLLUTANTS])
             .dropDuplicates(["batch_id"]))
     return rows, rejects(parsed)
 
@@ -155,7 +155,7 @@ def flatten_weather(payloads: DataFrame, kinds: Iterable[str] | None = None) ->
         *PAYLOAD_COLUMNS,
         F.col("position").cast("int").alias("position"),
         F.try_to_date(F.col("day_text"), "yyyy-MM-dd").alias("date"),
-        *[F.get(F.col("daily").getField(arr), F.col("position")).alias(col)
+        *[finite_or_null(F.get(F.col("daily").getField(arr), F.col("position"))).alias(col)
           for col, arr in WEATHER_ARRAYS.items()],
     )
     return rows, rejects(parsed)

@@ -13,18 +13,18 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airspark.columns import KEY, POLLUTANTS, VALUES
-from airspark.functions.aqi import overall_index
+from airspark.functions.aqi import health_category, overall_index
 from airspark.operators.readings import READING_ORDER, exact_mean, snapshot_hourly_readings
 from airspark.plans.features import enhanced_features
 from airspark.sources.archive import clean_archive
 from airspark.sources.live import parse_live
 from airspark.sources.requests import rejected_requests, valid_requests, validate_requests
-from airspark.streaming.tables import station_bucket, upsert
+from airspark.streaming.tables import read_table, station_bucket, upsert
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -128,6 +128,43 @@ def live_index(stream: DataFrame, table_dir: str, checkpoint: str, trigger: dict
     return _start(stream.writeStream.foreachBatch(_batch_writer(merge)), checkpoint, trigger)
 
 
+def category_changes(stream: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep what is needed to tell each change of a station's health category (see ``read_category_changes``).
+
+    Good readings are kept by day.  A batch rewrites only its own days: for each of them, every station's first
+    reading and those that differ in category from the one before.  Late readings thus correct their day.
+    """
+    readings_path, marks_path = f"{table_dir}/readings", f"{table_dir}/marks"
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        good = parse_live(batch).filter("status = 'ok'").select(KEY, "fetched_at", "aqi", F.to_date("fetched_at").alias("day"))
+        upsert(good, readings_path, [KEY, "fetched_at"], "day", order=["aqi"])
+        days = [r[0] for r in good.select("day").distinct().collect()]
+        if not days:
+            return
+        stored = batch.sparkSession.read.parquet(readings_path).filter(F.col("day").isin(days))
+        marks = _changed(stored.withColumn("category", health_category(F.col("aqi"))), KEY, "day")
+        upsert(marks.select(KEY, "fetched_at", "aqi", "category", "day"), marks_path, [KEY, "fetched_at"], "day", replace_partitions=True)
+
+    return _start(stream.writeStream.foreachBatch(_batch_writer(merge)), checkpoint, trigger)
+
+
+def _changed(readings: DataFrame, *group: str) -> DataFrame:
+    """The first reading of each group, and those whose category isn't that of the one before."""
+    order = Window.partitionBy(*group).orderBy("fetched_at")
+    before = readings.withColumns({"previous_category": F.lag("category").over(order), "worse": F.col("aqi") > F.lag("aqi").over(order)})
+    return before.filter(~F.col("previous_category").eqNullSafe(F.col("category")))
+
+
+def read_category_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each reading whose category differs from the station's previous one; ``worse``: it is the less healthy one.
+
+    A day's last mark has the category in which the day ends, so the marks alone tell the changes between days.
+    """
+    marks = read_table(spark, f"{table_dir}/marks", f"{KEY} long, fetched_at timestamp, aqi double, category string, day date")
+    return _changed(marks, KEY).select(KEY, "fetched_at", "aqi", "category", "previous_category", "worse")
+
+
 def request_scoring(stream: DataFrame, table_dir: str, checkpoint: str, score: Callable[[DataFrame], DataFrame],
                     trigger: dict | None = None) -> StreamingQuery:
     """Validate and score requests as they arrive; rejects go to their own table.
