@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airspark.llm.tables import written
+from airspark.llm.tables import narrow, wide, written
 
 _PLACE = ["doc_id", "row", "line"]
 
@@ -93,6 +93,9 @@ def without_later_copies(docs: DataFrame, least_words: int = 50) -> DataFrame:
     gone = later_copies(docs, least_words).groupBy("row").agg(F.collect_list("line").alias("_gone"))  # within a document
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
-    return docs.drop("n_removed").withColumn("row_", _row()).join(gone.withColumnRenamed("row", "row_"), "row_", "left").withColumn(
+    columns = [x for x in docs.columns if x != "n_removed"]
+    rows = narrow(docs.select(*(F.col(f"`{x}`") for x in columns)), "doc_id", "text")
+    rows = rows.withColumn("row_", _row()).join(gone.withColumnRenamed("row", "row_"), "row_", "left").withColumn(
         "text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))).withColumn(
-        "n_removed", F.coalesce(F.size("_gone"), F.lit(0))).drop("row_", "_gone")
+        "n_removed", F.coalesce(F.size("_gone"), F.lit(0)))
+    return wide(rows, [*columns, "n_removed"], "doc_id", "text", "n_removed")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airspark.llm.components import connected_components
-from airspark.llm.tables import written
+from airspark.llm.tables import narrow, wide, written
 from airspark.llm.words import SPACED, mixed, paired, slices, words
 
 #: Minima in a band, and bands: a pair of similarity 0.8 misses all bands once in 300,000 times.
@@ -204,7 +204,9 @@ def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     Different texts that share a doc_id are documents of their own.  Of several rows with
     the same doc_id and text one stays; rows without doc_id all stay.
     """
+    columns, docs = docs.columns, narrow(docs, "doc_id", "text")
     rows = docs.where("doc_id is not null").withColumn("row_", F.xxhash64("doc_id", "text"))
     groups = near_copies(rows.select(F.col("row_").alias("doc_id"), "text"), size, percent).select(F.col("doc_id").alias("row_"), "component_id").distinct()
     kept = rows.select("row_", "doc_id").join(groups, "row_").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_")).alias("kept"))
-    return rows.join(kept.select("kept.row_"), "row_", "left_semi").dropDuplicates(["row_"]).select(*docs.columns).union(docs.where("doc_id is null"))
+    left = rows.join(kept.select("kept.row_"), "row_", "left_semi").dropDuplicates(["row_"]).select(*docs.columns)
+    return wide(left.union(docs.where("doc_id is null")), columns, "doc_id", "text")

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airspark.llm.tables import written
+from airspark.llm.tables import narrow, wide, written
 from airspark.llm.tokens import encoded, ship_vocabulary
 
 #: How often a sequence is filled alike, and the lengths of its pieces in their order.
@@ -135,7 +135,8 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     sequence_id and offset.  Pieces in one sequence leave no gap between them.  An empty
     table gives an empty one.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    columns = [x for x in pieces.columns if x not in ("sequence_id", "offset")]
+    pieces = narrow(pieces.select(*(F.col(f"`{x}`") for x in columns)), "length")
     fields = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in pieces.schema)
     numbered = written(pieces.mapInArrow(_numbered, f"{fields}, _part int, _number long"), "packing")
     counts = numbered.groupBy("_part", "length").agg(F.count("*").alias("_n"))
@@ -156,8 +157,9 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
                 [*own.columns, pa.array(sequences[at] + number - firsts[at]), pa.array(offsets[at])], [*own.schema.names, "sequence_id", "offset"])
 
     joined = numbered.join(counts.select("_part", "length", "_before"), ["_part", "length"])
-    return joined.select(*pieces.columns, (F.col("_number") + F.col("_before")).alias("_number")).mapInArrow(
+    placed_rows = joined.select(*pieces.columns, (F.col("_number") + F.col("_before")).alias("_number")).mapInArrow(
         placed, f"{fields}, sequence_id long, offset long")
+    return wide(placed_rows, [*columns, "sequence_id", "offset"], "length", "sequence_id", "offset")
 
 
 def _cut(vocabulary: str, size: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

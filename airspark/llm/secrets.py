@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from airspark.llm.tables import written
 
-#: Runs of at least 16 characters of keys and tokens, with a digit and a letter.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
+#: What is given as a password, and runs of at least 16 characters of keys and tokens, with a digit and a letter.
+CANDIDATE = (r"(?<=(?i:password|passwd|pwd)[=:][\"']?)[^\s\"']{6,}"
+             r"|(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 #: Labelled findings to learn from, trees and their depth, and words kept on either side of a candidate.
-TRAINING_FINDINGS, TREES, DEPTH, BESIDE = 20_000, 40, 8, 3
+TRAINING_FINDINGS, TREES, DEPTH, BESIDE = 20_000, 60, 12, 3
 
 _CHANGES = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])"
 _NUMBERS = ["length", "changes", "digits", "distinct", "coverage"]
@@ -49,25 +50,32 @@ def _described(found: DataFrame, dictionary: DataFrame) -> DataFrame:
         "places", F.filter(F.split(F.lower(F.coalesce("path", F.lit(""))), "[^a-z0-9]+"), lambda x: x != ""))
 
 
-def train_filter(findings: DataFrame, dictionary: DataFrame) -> PipelineModel:
+def train_filter(findings: DataFrame, dictionary: DataFrame) -> PipelineModel | None:
     """Learn to tell secrets from other candidates.
 
     findings: path, candidate, beside, and secret (1 or 0); rows with a null in candidate or
     secret are ignored, and at most TRAINING_FINDINGS are used, chosen by a hash.
-    dictionary: a column word.
+    dictionary: a column word.  None if the findings aren't of both kinds.
     """
     chosen = findings.where("candidate is not null and secret is not null").orderBy(F.xxhash64("candidate", "path", "beside"), "secret").limit(TRAINING_FINDINGS)
     rows = written(_described(written(chosen, "secrets"), dictionary).withColumn("secret", F.col("secret").cast("double")), "secrets")
+    if rows.select("secret").distinct().count() < 2:
+        return None
     return Pipeline(stages=[
-        HashingTF(inputCol="beside", outputCol="beside_words", numFeatures=128, binary=True),
+        HashingTF(inputCol="beside", outputCol="beside_words", numFeatures=1024, binary=True),
         HashingTF(inputCol="places", outputCol="path_words", numFeatures=32, binary=True),
         VectorAssembler(inputCols=[*_NUMBERS, "beside_words", "path_words"], outputCol="features"),
         RandomForestClassifier(labelCol="secret", numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="0.3"),
     ]).fit(rows)
 
 
-def secrets(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, path: str) -> DataFrame:
-    """All candidates with their probability: doc_id, path, word, candidate, score, is_secret (score of 0.5 or more)."""
+def secrets(docs: DataFrame, model: PipelineModel | None, dictionary: DataFrame, path: str) -> DataFrame:
+    """All candidates with their probability: doc_id, path, word, candidate, score, is_secret (score of 0.5 or more).
+
+    Without a model no candidate is known to be false: the score is null and all count as secrets.
+    """
+    if model is None:
+        return candidates(docs, path).select("doc_id", "path", "word", "candidate", F.lit(None).cast("double").alias("score"), F.lit(True).alias("is_secret"))
     rows = model.transform(_described(written(candidates(docs, path), "secrets"), dictionary))
     return rows.select("doc_id", "path", "word", "candidate", F.get(vector_to_array("probability"), F.lit(1)).alias("score")).withColumn(
         "is_secret", F.coalesce(F.col("score") >= 0.5, F.lit(False)))

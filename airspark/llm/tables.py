@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airspark.session import run_dir
 
@@ -18,3 +19,13 @@ def written(rows: DataFrame, job: str) -> DataFrame:
     path = f"{run_dir(rows.sparkSession, job)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def narrow(rows: DataFrame, *own: str) -> DataFrame:
+    """The columns ``own``, and all others in one column ``others``, so that none can clash with a job's own."""
+    return rows.select(*own, F.struct(F.lit(0).alias("_"), *(F.col(f"`{x}`") for x in rows.columns if x not in own)).alias("others"))
+
+
+def wide(rows: DataFrame, columns: list[str], *own: str) -> DataFrame:
+    """``columns`` as they were before ``narrow``, with the new values of those in ``own``."""
+    return rows.select(*(F.col(f"`{x}`") if x in own else F.col("others")[x].alias(x) for x in columns))
