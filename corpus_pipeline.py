@@ -17,16 +17,15 @@ from airspark.llm.line_runs import without_later_copies
 from airspark.llm.near_copies import without_near_copies
 from airspark.llm.packing import packed_sequences
 from airspark.llm.queries import vocabulary
-from airspark.llm.tables import written
+from airspark.llm.tables import narrow, wide, written
 
 
 def _narrow(docs: DataFrame) -> DataFrame:
-    """doc_id, text, and all other columns in one, so that none can clash with a result."""
-    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *(x for x in docs.columns if x not in ("doc_id", "text"))).alias("others"))
+    return narrow(docs, "doc_id", "text")
 
 
 def _wide(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.select(*(x if x in ("doc_id", "text") else F.col("others")[x].alias(x) for x in columns))
+    return wide(rows, columns, "doc_id", "text")
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with 0.8 of their runs of five words in common."""
-    return _wide(without_near_copies(_narrow(docs), size=5, percent=80), docs.columns)
+    return without_near_copies(docs, size=5, percent=80)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
