@@ -7,7 +7,9 @@ words are the same if their hashes are.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -67,8 +69,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(held, dtype=np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+@cache
+def _return_memory() -> None:
+    """Give freed arrays back to the system at once: a Python worker outlives its task, and others need the memory.
+
+    By default the C library of Linux keeps blocks of up to 32 MB for itself.  Elsewhere this does nothing.
+    """
+    library = ctypes.CDLL(None)
+    if hasattr(library, "mallopt"):
+        library.mallopt(-3, 4 << 20)  # from this size on, each block is mapped and unmapped by itself
+        library.mallopt(-1, 16 << 20)  # free memory at the end of the heap that may stay
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Split batches so that each holds about ``most`` bytes of the text column, one row at least."""
+    _return_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
