@@ -20,6 +20,7 @@ from airspark.columns import (COMPACT_FEATURES, FEATURE_TABLE, FULL_FEATURES, IN
 from airspark.functions.aqi import health_category, overall_index, rescale, sub_index
 from airspark.functions.calendar import calendar_features, calendar_parts
 from airspark.functions.derived import derived_measures
+from airspark.operators import coverage as COV
 from airspark.operators import readings as R
 from airspark.operators.drift import distribution_drift
 from airspark.operators.episodes import pollution_episodes as _pollution_episodes
@@ -28,10 +29,14 @@ from airspark.operators import series as S
 from airspark.operators import statistics as ST
 from airspark.operators.weather_fill import fill_from_climatology as _fill_from_climatology
 from airspark.operators.weather_fill import fill_weather as _fill_weather
+from airspark.plans import corrections as CO
 from airspark.plans import daily_index as DI
 from airspark.plans import features as FE
 from airspark.plans import forecasts as FC
+from airspark.plans import reading_versions as RV
+from airspark.plans import timeline as TL
 from airspark.sources import archive, live, payloads, requests
+from airspark.sources.csv_exchange import export_csv, import_csv, named_days
 from airspark.sources.forecasts import harmonise_forecast as _harmonise
 from airspark.sources.stations import backfill_windows as _backfill_windows
 from airspark.sources.stations import refetch_plan as _refetch_plan
@@ -420,6 +425,28 @@ def feature_view(spark, root):
     return FS.feature_view(feature_group_read(spark, root))
 
 
+def station_timeline(spark, root):
+    """Daily index and pollutants per station from archive, payloads, live feed and forecast, the first that knows a day."""
+    store = sess.run_dir(spark, "station_timeline")
+    sources = {
+        "archive": daily_series(spark, root),
+        "payloads": daily_index_from_payloads(spark, root),
+        "live": live.live_daily_index(_t(spark, root, "live_feed")),
+        "forecast": FC.published_forecast(merge_forecasts(spark, root), fail_when_empty=False).select(KEY, "date", F.col("predicted_aqi").alias("aqi_index")),
+    }
+    for source, rows in sources.items():
+        timeline = TL.add_source(spark, rows, source, store)
+    return timeline
+
+
+def reading_versions(spark, root, as_of: _dt.datetime = DI.DEFAULT_AS_OF):
+    """Every version of each hourly reading; the daily index as known at ``as_of`` is written beside them."""
+    base = sess.run_dir(spark, "reading_versions")
+    versions = RV.reading_versions(RV.add_payloads(spark, _t(spark, root, "pollution_payloads"), base))
+    RV.daily_index_at(versions, as_of).write.parquet(f"{base}/daily_index")
+    return versions
+
+
 # --- jobs that write ----------------------------------------------------------
 
 def feature_table_build(spark, root, out_dir: str | None = None):
@@ -678,6 +705,52 @@ def stream_request_scoring(spark, root):
 
 # --- jobs that write their result -------------------------------------------------
 
+def _landed_days(spark, root, base: str) -> tuple[DataFrame, DataFrame]:
+    """Hourly readings, written once, and the daily rows made from them."""
+    hourly, _ = DI.hourly_readings(_t(spark, root, "pollution_payloads"))
+    hourly.write.parquet(f"{base}/hourly")
+    hourly = spark.read.schema(hourly.schema).parquet(f"{base}/hourly")
+    days, _ = DI.weather_days(_t(spark, root, "weather_payloads"))
+    return hourly, DI.daily_from_hourly(hourly, days)
+
+
+def station_coverage_report(spark, root):
+    """Per station and month: days with an index, days filled by each step, and hours behind the daily means."""
+    hourly, daily = _landed_days(spark, root, sess.run_dir(spark, "station_coverage"))
+    return COV.station_coverage(daily, hourly)
+
+
+def archive_reconciliation(spark, root):
+    """The archive against rows rebuilt from payloads; station-dates that only one side has are written apart."""
+    base = sess.run_dir(spark, "archive_reconciliation")
+    sides = []
+    for name, rows in (("archive", daily_series(spark, root)), ("rebuilt", daily_index_from_payloads(spark, root))):
+        rows.write.parquet(f"{base}/{name}")
+        sides.append(spark.read.schema(rows.schema).parquet(f"{base}/{name}"))
+    report, lone = COV.reconcile(*sides)
+    lone.write.parquet(f"{base}/one_side_only")
+    return report
+
+
+def corrected_forecast(spark, root):
+    """Forecasts less their source's known mean error; accuracy and the corrected next three days are written beside them."""
+    base = sess.run_dir(spark, "corrected_forecast")
+    forecasts = harmonise_forecast(spark, root)
+    forecasts.write.parquet(f"{base}/published")
+    forecasts = spark.read.schema(forecasts.schema).parquet(f"{base}/published")
+    corrected = _write_and_read(spark, CO.corrected_forecast(forecasts, daily_series(spark, root)), "corrected_forecast", "forecasts")
+    CO.correction_accuracy(corrected).write.parquet(f"{base}/accuracy")
+    CO.corrected_next_days(forecasts, corrected).write.parquet(f"{base}/next_days")
+    return corrected
+
+
+def daily_csv_exchange(spark, root, folder: str | None = None):
+    """Export the daily series with station names as CSV, and import it again."""
+    folder = folder or sess.run_dir(spark, "daily_csv")
+    export_csv(named_days(daily_series(spark, root), _t(spark, root, "stations")), folder)
+    return import_csv(spark, folder)
+
+
 def _write_and_read(spark, df: DataFrame, job: str, name: str, partition_by: str | None = None) -> DataFrame:
     path = f"{sess.run_dir(spark, job)}/{name}"
     writer = df.write.mode("overwrite")

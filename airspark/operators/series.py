@@ -100,6 +100,18 @@ def fill_both_ways(df: DataFrame, cols: Iterable[str] = VALUES, order: str = "fo
     return df.withColumns({c: F.coalesce(bf[c], ff[c]) for c in cols})
 
 
+def fill_source_col(c: str, key: str = KEY) -> Column:
+    """Where ``fill_both_ways`` (forward first) takes a gap's value from.
+
+    ``forward`` is an earlier row, ``backward`` a later one and ``none`` means
+    that the gap stays.  NULL for a row with a value of its own.
+    """
+    return (F.when(F.col(c).isNotNull(), F.lit(None).cast("string"))
+            .when(forward_fill_col(c, key).isNotNull(), "forward")
+            .when(backward_fill_col(c, key).isNotNull(), "backward")
+            .otherwise("none"))
+
+
 def interpolate(df: DataFrame, cols: Iterable[str] = VALUES, key: str = KEY) -> DataFrame:
     """Linear interpolation in row position between known neighbours.
 

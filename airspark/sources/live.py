@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airspark.functions.parsing import decimal_or_null
+from airspark.operators.readings import exact_mean
 
 
 def parse_live(feed: DataFrame) -> DataFrame:
@@ -36,3 +37,9 @@ def live_index_latest(feed: DataFrame) -> DataFrame:
     latest = F.max(F.struct("fetched_at", "status", "aqi"))
     return (parse_live(feed).groupBy("station_id").agg(latest.alias("r"))
             .select("station_id", "r.fetched_at", "r.aqi", "r.status"))
+
+
+def live_daily_index(feed: DataFrame) -> DataFrame:
+    """Mean index of each station's successful polls per UTC date; exact repeats count once."""
+    polls = parse_live(feed.filter("http_status = 200").dropDuplicates()).filter("status = 'ok'")
+    return polls.groupBy("station_id", F.to_date("fetched_at").alias("date")).agg(exact_mean("aqi").alias("aqi_index"))
