@@ -16,6 +16,7 @@ from airspark.llm.packing import pack, token_pieces
 from airspark.llm.phrases import collocations, frequent_phrases
 from airspark.llm.repeated_passages import without_repeats
 from airspark.llm.spellings import spelling_groups, word_counts
+from airspark.llm.tables import small_batches
 from airspark.llm.token_store import find_places, read_store, write_store
 from airspark.session import run_dir
 
@@ -26,6 +27,7 @@ def vocabulary() -> str:
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str, *columns: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet").select(*columns or "*")
 
 

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airspark.session import run_dir
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers in batches of about 4 MB.
+
+    By default a batch may hold 64 MB, once in the executor and once in the worker of each task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def written(rows: DataFrame, job: str) -> DataFrame:
     """Write ``rows`` to a fresh shared folder and read them back.
 

@@ -19,7 +19,9 @@ _STEP = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 #: Bytes hashed at once; bounds the memory of a task whatever the length of a text.
-_PIECE = 1 << 21
+_PIECE = 1 << 18
+#: Longest table of factors that a worker keeps.
+_KEPT = 1 << 20
 
 _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = _SAME.copy()
@@ -159,7 +161,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
         table = np.full(max(n, 1 << 12), base, dtype=np.uint64)
         table[0] = 1
         table = np.cumprod(table, dtype=np.uint64)
-        if n > _PIECE:
+        if n > _KEPT:
             return table
         _known[int(base)] = table
     return _known[int(base)][:n]

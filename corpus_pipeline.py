@@ -17,7 +17,7 @@ from airspark.llm.line_runs import without_later_copies
 from airspark.llm.near_copies import without_near_copies
 from airspark.llm.packing import packed_sequences
 from airspark.llm.queries import vocabulary
-from airspark.llm.tables import narrow, wide, written
+from airspark.llm.tables import narrow, small_batches, wide, written
 
 
 def _narrow(docs: DataFrame) -> DataFrame:
@@ -35,29 +35,34 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose lines are good for 0.3 of their length or more."""
+    small_batches(spark)
     field = train_field(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return _wide(with_quality(_narrow(docs), field).where("score >= 0.3"), docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that stand earlier; documents of which nothing is left go."""
+    small_batches(spark)
     rows = without_later_copies(_narrow(docs)).where("n_removed = 0 or trim(text) <> ''")
     return _recounted(_wide(rows, docs.columns))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with 0.8 of their runs of five words in common."""
+    small_batches(spark)
     return without_near_copies(docs, size=5, percent=80)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with one word in twenty or more from passages of benchmark items, and cut such passages from the others."""
+    small_batches(spark)
     found = benchmark_matches(_narrow(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return _recounted(_wide(found.where(~is_contaminated()).withColumn("text", without_spans()), docs.columns))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences of at most 2048 ids, in as few as it can."""
+    small_batches(spark)
     return packed_sequences(docs, vocabulary())
 
 
