@@ -42,6 +42,23 @@ def test_more_trees_fit_better_and_constants_stay():
     assert (B.grow(x, np.full(400, 3.0), 0, 5, s).score(x) == 3.0).all()
 
 
+def test_scores_follow_the_path_of_each_row():
+    rng = np.random.default_rng(8)
+    x = np.round(rng.random((130, 3)), 1)
+    x[rng.random(x.shape) < 0.1] = np.nan
+    for depth in (1, 3, 9):
+        inner = 2 ** depth - 1
+        model = B.BoostedTrees("abc", 1.5, rng.integers(0, 3, (11, inner)), np.round(rng.random((11, inner)), 1), rng.random((11, inner + 1)))
+        want = np.full(len(x), 1.5)
+        for feature, threshold, value in zip(model.feature, model.threshold, model.value):
+            for i, row in enumerate(x):
+                node = 0
+                while node < inner:
+                    node = 2 * node + 1 + (row[feature[node]] > threshold[node])
+                want[i] += value[node - inner]
+        np.testing.assert_array_equal(model.score(x), want)
+
+
 def _table(spark, n=300):
     rng = np.random.default_rng(3)
     rows = [(int(i), float(a), float(b), float(3 * a - b)) for i, (a, b) in enumerate(rng.random((n, 2)))]

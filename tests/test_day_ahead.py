@@ -2,8 +2,10 @@
 
 import datetime as dt
 import math
+import threading
 
 from airspark.columns import MEASURES
+from airspark.models import boosting
 from airspark.models.boosting import BoostSettings
 from airspark.models.day_ahead import backtest, day_ahead_forecast
 
@@ -47,3 +49,15 @@ def test_forecasts_use_nothing_later(spark, tmp_path):
 def test_no_known_outcome(spark, tmp_path):
     df = spark.createDataFrame([(1, dt.date(2026, 12, 5), 50.0, *[1.0] * 12)], SCHEMA)
     assert {r["predicted_aqi"] for r in day_ahead_forecast(df, str(tmp_path / "m"), settings=SMALL).collect()} == {None}
+
+
+def test_horizons_are_learned_side_by_side(spark, tmp_path, monkeypatch):
+    together, fit = threading.Barrier(3, timeout=60), boosting.fit
+
+    def wait_and_fit(*args):
+        together.wait()  # passes once all three are here
+        return fit(*args)
+
+    monkeypatch.setattr(boosting, "fit", wait_and_fit)
+    df = spark.createDataFrame(_series(), SCHEMA)
+    assert day_ahead_forecast(df, str(tmp_path / "m"), settings=BoostSettings(trees=2, depth=2)).filter("predicted_aqi is null").count() == 0
