@@ -94,3 +94,16 @@ def test_scoring_in_spark_equals_scoring_in_memory(spark, tmp_path):
 def test_no_rows_is_an_error(spark):
     with pytest.raises(ValueError, match="no rows"):
         B.fit(_table(spark).filter("k < 0"), ["a"], "y", B.BoostSettings(), keys=["k"])
+
+
+@pytest.mark.parametrize("orders", [1, 3, 20])
+def test_steps_are_the_differences_of_scores(orders):
+    rng = np.random.default_rng(2)
+    n, d = 70, 4
+    x, other = (np.where(rng.random((n, d)) < 0.1, np.nan, np.round(rng.random((n, d)), 1)) for _ in range(2))
+    model = B.BoostedTrees("abcd", 1.5, rng.integers(0, d, (130, 31)), np.round(rng.random((130, 31)), 1), rng.random((130, 32)))
+    rank = rng.random((n, orders, d)).argsort(axis=2) + 1
+    mixed = np.where(rank[:, :, None] <= np.arange(d + 1)[:, None], x[:, None, None], other[:, None, None])
+    scores = model.score(mixed.reshape(-1, d)).reshape(n, orders, d + 1)
+    want = np.take_along_axis(np.diff(scores, axis=2), rank - 1, axis=2)
+    np.testing.assert_allclose(model.steps(x, other, rank), want, atol=1e-10)
